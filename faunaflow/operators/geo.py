@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from faunaflow.functions.geometry import close_ring, lambert93_to_lonlat, touched_cells
 from faunaflow.operators.sightings import is_pending
+from faunaflow.operators.tables import small
 
 # The Arrow UDFs below ship with their code, so workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,16 +83,37 @@ def fill_altitudes(stg: DataFrame, terrain: DataFrame) -> DataFrame:
         & (F.col("altitude_min").isNull() | F.col("altitude_max").isNull())
     )
     need = F.coalesce(need, F.lit(False))
-    todo = stg.filter(need)
+    single = F.size(F.flatten(F.flatten(F.col("geom_local.parts")))) == 1
+    is_point = F.coalesce((F.col("geom_local.gtype") == F.lit("Point")) & single, F.lit(False))
+    fill = {
+        "altitude_min": F.coalesce(F.col("altitude_min"), F.col("_ff_amin")),
+        "altitude_max": F.coalesce(F.col("altitude_max"), F.col("_ff_amax")),
+    }
+    # Points: the cell comes from the vertex itself; one broadcast lookup, no shuffle.
+    points = stg.filter(need & is_point)
+    v = F.element_at(F.element_at(F.element_at(F.col("geom_local.parts"), 1), 1), 1)
+    size = F.lit(TERRAIN_CELL_SIZE)
+    keyed = points.withColumns(
+        {"_ff_cx": F.floor(v["x"] / size).cast("int"), "_ff_cy": F.floor(v["y"] / size).cast("int")}
+    )
+    cells = terrain.groupBy("cell_x", "cell_y").agg(
+        F.min("altitude").alias("_ff_amin"), F.max("altitude").alias("_ff_amax")
+    )
+    if small(terrain) is not terrain:
+        cells = F.broadcast(cells)  # at most one row per terrain row, and the terrain passed its size check
+    point_filled = keyed.join(
+        cells, (keyed["_ff_cx"] == cells["cell_x"]) & (keyed["_ff_cy"] == cells["cell_y"]), "left"
+    ).withColumns(fill)
+    # Lines and polygons: once per distinct shape, then joined back on the shape.
+    shapes = stg.filter(need & ~is_point)
+    alt = geometry_altitudes(shapes, terrain)
+    shape_filled = shapes.join(alt, shapes["geom_local"] == alt["_ff_g"], "left").withColumns(fill)
     rest = stg.filter(~need)
-    alt = geometry_altitudes(todo, terrain)
-    filled = todo.join(alt, todo["geom_local"] == alt["_ff_g"], "left").withColumns(
-        {
-            "altitude_min": F.coalesce(F.col("altitude_min"), F.col("_ff_amin")),
-            "altitude_max": F.coalesce(F.col("altitude_max"), F.col("_ff_amax")),
-        }
+    return (
+        point_filled.select(*stg.columns)
+        .unionByName(shape_filled.select(*stg.columns))
+        .unionByName(rest)
     )
-    return filled.select(*stg.columns).unionByName(rest)
 
 
 def altitude_out_of_order() -> Column:

@@ -3,8 +3,8 @@
 Instead of rejecting a whole batch at the first violation, every violation is
 listed as ``(fid, rule, column_name, value, severity)`` so a batch can be split
 into accepted and quarantined rows.  Row rules and key checks are evaluated
-row by row in one scan: the keys of the small dimensions are folded into one
-broadcast row of maps, so checking a batch needs no shuffle.
+row by row in one scan: each key check is a left join on the distinct keys of a
+small reference table, broadcast, so checking a batch needs no shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.operators.tables import BROADCAST_ROW_LIMIT
+from faunaflow.operators.tables import small
 from faunaflow.sources.schemas import VOCABULARY_COLUMNS, VOCABULARY_TYPES
 
 ERROR, WARNING = "error", "warning"
@@ -47,59 +47,83 @@ def _v(cond: Column, rule: str, column: str, value: Column | None, severity: str
     )
 
 
-def _bounded_keys(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    keys = df.select(F.col(key).alias("k"), value.alias("v")).filter(F.col("k").isNotNull()).dropDuplicates(["k"])
-    if keys.limit(BROADCAST_ROW_LIMIT + 1).count() > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"{name} has more than {BROADCAST_ROW_LIMIT} keys; check it with a join instead")
-    return keys.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias(name))
+def _keys(df: DataFrame, key: str, extra: list[Column] | None = None) -> DataFrame:
+    """Distinct non-NULL keys of a referenced table, broadcast when their count is within the bound."""
+    keys = df.select(F.col(key).alias("_ff_key"), *(extra or [])).filter(F.col("_ff_key").isNotNull())
+    keys = keys.dropDuplicates(["_ff_key"])
+    return small(keys)
 
 
-def reference_keys(dims: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of maps: key -> True for each referenced table, and term id -> type for ``terms``."""
-    row = None
-    for table, key in {t: k for t, k in SIGHTING_REFERENCES.values()}.items():
-        m = _bounded_keys(dims[table], key, F.lit(True), f"_ff_keys_{table}")
-        row = m if row is None else row.crossJoin(m)
-    terms = _bounded_keys(dims["terms"], "id_nomenclature", F.col("type_mnemonique"), "_ff_term_types")
-    return row.crossJoin(terms)
+def with_reference_lookups(stg: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Add, per referencing column, whether its value exists (``_ff_in_<col>``) and, for terms, its type.
+
+    Each lookup is a left join on the distinct keys of the referenced table; with
+    small tables these are broadcast hash joins, so the staging rows are neither
+    shuffled nor multiplied.
+    """
+    out = stg
+    for c, (table, key) in SIGHTING_REFERENCES.items():
+        ref = _keys(dims[table], key).withColumn(f"_ff_in_{c}", F.lit(True))
+        out = out.join(ref, out[c] == ref["_ff_key"], "left").drop("_ff_key")
+    types = _keys(dims["terms"], "id_nomenclature", [F.col("type_mnemonique").alias("_ff_type")])
+    for c in VOCABULARY_COLUMNS:
+        ref = types.select(
+            F.col("_ff_key"), F.lit(True).alias(f"_ff_in_{c}"), F.col("_ff_type").alias(f"_ff_type_{c}")
+        )
+        out = out.join(ref, out[c] == ref["_ff_key"], "left").drop("_ff_key")
+    return out
 
 
-def sighting_violations(stg: DataFrame, dims: Mapping[str, DataFrame]) -> Column:
-    """Array of the row's violations; ``stg`` must already carry the columns of ``reference_keys``."""
-    checks: list[Column] = []
+def _sighting_rules() -> list[tuple[Column, str, str, Column | None, str]]:
+    """(condition, rule, column, value, severity) of every sighting rule.
+
+    Rows must carry the columns of ``with_reference_lookups``.
+    """
+    rules: list[tuple[Column, str, str, Column | None, str]] = []
     for c in SIGHTING_REQUIRED + VOCABULARY_COLUMNS:
-        checks.append(_v(F.col(c).isNull(), "required", c, None))
-    checks.append(
-        _v(F.length("meta_device_entry") > MAX_TEXT_LENGTH, "length", "meta_device_entry", F.col("meta_device_entry"))
-    )
-    checks.append(_v(F.col("geom_local.srid") != LAMBERT93_SRID, "srid", "geom_local", F.col("geom_local.srid")))
-    checks.append(
-        _v(F.col("altitude_max") < F.col("altitude_min"), "altitude_order", "altitude_max", F.col("altitude_max"))
-    )
+        rules.append((F.col(c).isNull(), "required", c, None, ERROR))
+    rules.append((F.length("meta_device_entry") > MAX_TEXT_LENGTH, "length", "meta_device_entry",
+                  F.col("meta_device_entry"), ERROR))
+    rules.append((F.col("geom_local.srid") != LAMBERT93_SRID, "srid", "geom_local", F.col("geom_local.srid"), ERROR))
+    rules.append((F.col("altitude_max") < F.col("altitude_min"), "altitude_order", "altitude_max",
+                  F.col("altitude_max"), ERROR))
     for c in ("count_min", "count_max"):
-        checks.append(_v(F.col(c) < 0, "count_negative", c, F.col(c)))
-    checks.append(_v(F.col("count_max") < F.col("count_min"), "count_order", "count_max", F.col("count_max")))
-    checks.append(_v(F.col("date_max") < F.col("date_min"), "date_order", "date_max", F.col("date_max")))
-    for c, (table, _key) in SIGHTING_REFERENCES.items():
-        known = F.map_contains_key(F.col(f"_ff_keys_{table}"), F.col(c))
-        checks.append(_v(F.col(c).isNotNull() & ~known, "foreign_key", c, F.col(c)))
+        rules.append((F.col(c) < 0, "count_negative", c, F.col(c), ERROR))
+    rules.append((F.col("count_max") < F.col("count_min"), "count_order", "count_max", F.col("count_max"), ERROR))
+    rules.append((F.col("date_max") < F.col("date_min"), "date_order", "date_max", F.col("date_max"), ERROR))
+    for c in SIGHTING_REFERENCES:
+        rules.append((F.col(c).isNotNull() & F.col(f"_ff_in_{c}").isNull(), "foreign_key", c, F.col(c), ERROR))
     for c, expected in VOCABULARY_TYPES.items():
-        t = F.element_at(F.col("_ff_term_types"), F.col(c))
-        known = F.map_contains_key(F.col("_ff_term_types"), F.col(c))
-        checks.append(_v(F.col(c).isNotNull() & ~known, "foreign_key", c, F.col(c)))
-        checks.append(_v(known & ~t.eqNullSafe(F.lit(expected)), "term_type", c, F.col(c)))
+        known = F.col(f"_ff_in_{c}").isNotNull()
+        rules.append((F.col(c).isNotNull() & ~known, "foreign_key", c, F.col(c), ERROR))
+        rules.append((known & ~F.col(f"_ff_type_{c}").eqNullSafe(F.lit(expected)), "term_type", c, F.col(c), ERROR))
     for c in SIGHTING_RECOMMENDED:
-        checks.append(_v(F.col(c).isNull(), "required", c, None, WARNING))
-    return F.filter(F.array(*checks), lambda v: v.isNotNull())
+        rules.append((F.col(c).isNull(), "required", c, None, WARNING))
+    return rules
+
+
+def sighting_violations() -> Column:
+    """Array of a row's violations (rows must carry the columns of ``with_reference_lookups``)."""
+    return F.filter(F.array(*[_v(*r) for r in _sighting_rules()]), lambda v: v.isNotNull())
+
+
+def sighting_has_error() -> Column:
+    """True when any error rule fails: a plain boolean expression, compiled with the scan."""
+    out = F.lit(False)
+    for cond, _rule, _col, _value, severity in _sighting_rules():
+        if severity == ERROR:
+            out = out | F.coalesce(cond, F.lit(False))
+    return out
 
 
-def with_sighting_checks(stg: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``violations`` (array of structs) and ``has_error`` to every row, in one pass."""
-    keys = F.broadcast(reference_keys(dims))
-    joined = stg.crossJoin(keys)
-    checked = joined.withColumn("violations", sighting_violations(joined, dims))
-    checked = checked.withColumn("has_error", F.exists("violations", lambda v: v["severity"] == ERROR))
-    return checked.drop(*[c for c in keys.columns])
+def with_sighting_checks(stg: DataFrame, dims: Mapping[str, DataFrame], report: bool = True) -> DataFrame:
+    """Add ``has_error`` and, with ``report``, the ``violations`` array to every row, in one pass."""
+    looked = with_reference_lookups(stg, dims)
+    checked = looked.withColumn("has_error", sighting_has_error())
+    if not report:
+        return checked.select(*stg.columns, "has_error")
+    checked = checked.withColumn("violations", sighting_violations())
+    return checked.select(*stg.columns, "violations", "has_error")
 
 
 def explode_violations(checked: DataFrame, key: str = "fid") -> DataFrame:

@@ -27,14 +27,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
 
     The count stops at ``max_rows + 1`` rows, so the check stays cheap on a large
-    table, and a table past the bound is left to a shuffle join.
+    table, and a table past the bound is left to a shuffle join.  The outcome is
+    remembered per plan (by its semantic hash) for the life of the process.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 def max_id(df: DataFrame, col: str) -> int:

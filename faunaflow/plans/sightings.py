@@ -147,7 +147,7 @@ def import_sightings(
 
     def checked() -> DataFrame:
         prepared = prepare_sightings(stg, dims)
-        out = quality.with_sighting_checks(prepared, dims.as_map())
+        out = quality.with_sighting_checks(prepared, dims.as_map(), report=False)
         taken = S.is_pending() & ~F.col("has_error") & ~geo.altitude_out_of_order()
         return out.withColumn("_ff_taken", F.coalesce(taken, F.lit(False)))
 
@@ -163,8 +163,9 @@ def import_sightings(
 
     quarantine = run.step(
         "quarantine",
-        lambda: S.pending_rows(rows)
-        .filter(~F.col("_ff_taken"))
+        lambda: quality.with_sighting_checks(
+            S.pending_rows(rows).filter(~F.col("_ff_taken")).select(*cols), dims.as_map()
+        )
         .select(
             "fid",
             F.when(
