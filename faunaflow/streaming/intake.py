@@ -7,6 +7,11 @@ query stops inside a batch, the restart replays that batch id; the run folder
 holds the steps already written, so nothing is created twice.  Later batches
 continue every id after those of earlier batches and reuse survey parents by
 natural key; sightings never join an event of an earlier batch.
+
+Rows may arrive holding ids of an earlier load.  So that no new id can meet one
+of those in a later batch, new ids start after the largest id present in the
+delivered files when the intake starts (read once, in batch), and after
+everything earlier batches created.
 """
 
 from __future__ import annotations
@@ -68,6 +73,7 @@ def sighting_intake(
 
     Result: fid, loaded (stamped by its batch), id_releve, id_occurrence, id_counting.
     """
+    delivered = max_ids(spark.read.schema(SIGHTING_STAGING).parquet(source), ["id_releve", "id_occurrence"])
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = _done_batches(spark, work_dir, "staging", before=batch_id)
@@ -78,7 +84,10 @@ def sighting_intake(
             countings=_finished(earlier, "countings"),
         )
         staged = _finished(earlier, "staging")
-        floors = max_ids(staged, ["id_releve", "id_occurrence"]) if staged is not None else {}
+        floors = dict(delivered)
+        if staged is not None:
+            seen = max_ids(staged, ["id_releve", "id_occurrence"])
+            floors = {k: max(v, seen[k]) for k, v in floors.items()}
         run = Run(spark, _batch_dir(work_dir, batch_id))
         batch = batch.withColumn("_ff_unstamped", F.col("date_import").isNull())
         load = import_sightings(spark, batch, dims, run, run_date, targets, floors)
@@ -118,12 +127,14 @@ def survey_intake(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Load transect survey files arriving in ``source`` batch by batch; returns the rows with their ids."""
+    id_cols = ["id_sites_group", "id_base_site", "id_base_visit", "id_observation"]
+    delivered = max_ids(spark.read.schema(SURVEY_STAGING).parquet(source), id_cols)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = _done_batches(spark, work_dir, "staging", before=batch_id)
         known = _finished(earlier, "staging")
         run = Run(spark, _batch_dir(work_dir, batch_id))
-        import_surveys(spark, batch, persons, context, run, known=known)
+        import_surveys(spark, batch, persons, context, run, known=known, floors=delivered)
 
     stream = spark.readStream.schema(SURVEY_STAGING).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     query = (
