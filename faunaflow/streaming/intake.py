@@ -128,11 +128,14 @@ def survey_intake(
 ) -> DataFrame:
     """Load transect survey files arriving in ``source`` batch by batch; returns the rows with their ids."""
     id_cols = ["id_sites_group", "id_base_site", "id_base_visit", "id_observation"]
-    delivered = max_ids(spark.read.schema(SURVEY_STAGING).parquet(source), id_cols)
+    files = spark.read.schema(SURVEY_STAGING).parquet(source)
+    delivered = max_ids(files, id_cols)
+    # Parents already held by loaded rows anywhere in the delivered files are reused from the first batch on.
+    held = files.filter(" OR ".join(f"{c} IS NOT NULL" for c in id_cols[:3]))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = _done_batches(spark, work_dir, "staging", before=batch_id)
-        known = _finished(earlier, "staging")
+        known = _union([f for f in (held, _finished(earlier, "staging")) if f is not None])
         run = Run(spark, _batch_dir(work_dir, batch_id))
         import_surveys(spark, batch, persons, context, run, known=known, floors=delivered)
 
