@@ -45,6 +45,9 @@ EVENT_KEY = [
     "id_module",
 ]
 
+# Staging columns the event builder reads (the key parts before the observer label is computed).
+EVENT_INPUT = [c for c in EVENT_KEY if c != "observers_label"] + ["observers"]
+
 # The parts of the occurrence key when equal occurrences of one event are merged.
 OCCURRENCE_KEY = [
     "id_releve",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.operators import geo
 from faunaflow.operators import sightings as S
-from faunaflow.operators.tables import max_id
+from faunaflow.operators.tables import checkpoint, max_id
 from faunaflow.operators.vocabulary import apply_defaults
 from faunaflow.functions.geometry import LAMBERT93
 from faunaflow.sources.schemas import COUNTING_TERMS, OCCURRENCE_TERMS, VOCABULARY_COLUMNS, VOCABULARY_TYPES
@@ -90,7 +90,8 @@ def survey_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending rows without an event grouped into survey events, numbered from 1, with their fids."""
     t = Tables(spark, tables_dir)
     stg = prepare_sightings(t.sighting_staging, t.small("terms"), t.small("terrain"))
-    rows = S.pending_rows(stg).filter(F.col("id_releve").isNull())
+    # The prepared rows feed both the grouping and the linking; materialise them once.
+    rows = checkpoint(S.pending_rows(stg).filter(F.col("id_releve").isNull()).select("fid", *S.EVENT_INPUT))
     events, members = S.build_events(rows, t.small("persons"), start=1)
     return events.join(S.fid_lists(members, "id_releve"), "id_releve")
 

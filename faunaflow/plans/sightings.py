@@ -192,7 +192,8 @@ def import_sightings(
         lists = linked.groupBy(F.col("id_releve_new").alias("id_releve")).agg(
             F.array_sort(F.collect_list("fid")).alias("fids_import")
         )
-        return S.event_table(keys).join(lists, "id_releve").select(*EVENT_COLUMNS, "fids_import")
+        table = S.event_table(keys).join(lists, "id_releve")
+        return table.select(*EVENT_COLUMNS, geo.to_wgs84(F.col("geom_local")).alias("geom_4326"), "fids_import")
 
     new_events = run.step("events", events)
 
