@@ -19,7 +19,7 @@ GRS80_INV_F = 298.257222101
 LAMBERT93_PARALLELS = (44.0, 49.0)
 LAMBERT93_ORIGIN = (46.5, 3.0)
 LAMBERT93_FALSE_EN = (700000.0, 6600000.0)
-LATITUDE_ITERATIONS = 30
+LATITUDE_ITERATIONS = 12
 
 
 def _lambert_constants() -> dict[str, float]:

@@ -63,67 +63,68 @@ def with_reference_lookups(stg: DataFrame, dims: Mapping[str, DataFrame]) -> Dat
     """
     out = stg
     for c, (table, key) in SIGHTING_REFERENCES.items():
-        ref = _keys(dims[table], key).withColumn(f"_ff_in_{c}", F.lit(True))
-        out = out.join(ref, out[c] == ref["_ff_key"], "left").drop("_ff_key")
+        ref = _keys(dims[table], key).select(F.col("_ff_key").alias(f"_ff_k_{c}"), F.lit(True).alias(f"_ff_in_{c}"))
+        out = out.join(ref, out[c] == ref[f"_ff_k_{c}"], "left")
     types = _keys(dims["terms"], "id_nomenclature", [F.col("type_mnemonique").alias("_ff_type")])
     for c in VOCABULARY_COLUMNS:
         ref = types.select(
-            F.col("_ff_key"), F.lit(True).alias(f"_ff_in_{c}"), F.col("_ff_type").alias(f"_ff_type_{c}")
+            F.col("_ff_key").alias(f"_ff_k_{c}"), F.lit(True).alias(f"_ff_in_{c}"), F.col("_ff_type").alias(f"_ff_type_{c}")
         )
-        out = out.join(ref, out[c] == ref["_ff_key"], "left").drop("_ff_key")
+        out = out.join(ref, out[c] == ref[f"_ff_k_{c}"], "left")
     return out
 
 
-def _sighting_rules() -> list[tuple[Column, str, str, Column | None, str]]:
-    """(condition, rule, column, value, severity) of every sighting rule.
+def _sighting_rules() -> list[tuple[str, str, str, str | None, str]]:
+    """(SQL condition, rule, column, SQL value, severity) of every sighting rule.
 
-    Rows must carry the columns of ``with_reference_lookups``.
+    Rows must carry the columns of ``with_reference_lookups``.  The rules are SQL
+    text so that the whole check is parsed and analysed once.
     """
-    rules: list[tuple[Column, str, str, Column | None, str]] = []
+    rules: list[tuple[str, str, str, str | None, str]] = []
     for c in SIGHTING_REQUIRED + VOCABULARY_COLUMNS:
-        rules.append((F.col(c).isNull(), "required", c, None, ERROR))
-    rules.append((F.length("meta_device_entry") > MAX_TEXT_LENGTH, "length", "meta_device_entry",
-                  F.col("meta_device_entry"), ERROR))
-    rules.append((F.col("geom_local.srid") != LAMBERT93_SRID, "srid", "geom_local", F.col("geom_local.srid"), ERROR))
-    rules.append((F.col("altitude_max") < F.col("altitude_min"), "altitude_order", "altitude_max",
-                  F.col("altitude_max"), ERROR))
+        rules.append((f"{c} IS NULL", "required", c, None, ERROR))
+    rules.append((f"length(meta_device_entry) > {MAX_TEXT_LENGTH}", "length", "meta_device_entry", "meta_device_entry", ERROR))
+    rules.append((f"geom_local.srid <> {LAMBERT93_SRID}", "srid", "geom_local", "geom_local.srid", ERROR))
+    rules.append(("altitude_max < altitude_min", "altitude_order", "altitude_max", "altitude_max", ERROR))
     for c in ("count_min", "count_max"):
-        rules.append((F.col(c) < 0, "count_negative", c, F.col(c), ERROR))
-    rules.append((F.col("count_max") < F.col("count_min"), "count_order", "count_max", F.col("count_max"), ERROR))
-    rules.append((F.col("date_max") < F.col("date_min"), "date_order", "date_max", F.col("date_max"), ERROR))
+        rules.append((f"{c} < 0", "count_negative", c, c, ERROR))
+    rules.append(("count_max < count_min", "count_order", "count_max", "count_max", ERROR))
+    rules.append(("date_max < date_min", "date_order", "date_max", "date_max", ERROR))
     for c in SIGHTING_REFERENCES:
-        rules.append((F.col(c).isNotNull() & F.col(f"_ff_in_{c}").isNull(), "foreign_key", c, F.col(c), ERROR))
+        rules.append((f"{c} IS NOT NULL AND _ff_in_{c} IS NULL", "foreign_key", c, c, ERROR))
     for c, expected in VOCABULARY_TYPES.items():
-        known = F.col(f"_ff_in_{c}").isNotNull()
-        rules.append((F.col(c).isNotNull() & ~known, "foreign_key", c, F.col(c), ERROR))
-        rules.append((known & ~F.col(f"_ff_type_{c}").eqNullSafe(F.lit(expected)), "term_type", c, F.col(c), ERROR))
+        rules.append((f"{c} IS NOT NULL AND _ff_in_{c} IS NULL", "foreign_key", c, c, ERROR))
+        rules.append((f"_ff_in_{c} AND NOT (_ff_type_{c} <=> '{expected}')", "term_type", c, c, ERROR))
     for c in SIGHTING_RECOMMENDED:
-        rules.append((F.col(c).isNull(), "required", c, None, WARNING))
+        rules.append((f"{c} IS NULL", "required", c, None, WARNING))
     return rules
 
 
-def sighting_violations() -> Column:
-    """Array of a row's violations (rows must carry the columns of ``with_reference_lookups``)."""
-    return F.filter(F.array(*[_v(*r) for r in _sighting_rules()]), lambda v: v.isNotNull())
+def sighting_violations_sql() -> str:
+    """SQL of the array of a row's violations."""
+    items = []
+    for cond, rule, col, value, severity in _sighting_rules():
+        val = f"CAST({value} AS STRING)" if value else "CAST(NULL AS STRING)"
+        items.append(
+            f"CASE WHEN coalesce({cond}, false) THEN named_struct('rule', '{rule}', 'column_name', '{col}', "
+            f"'value', {val}, 'severity', '{severity}') END"
+        )
+    return f"filter(array({', '.join(items)}), v -> v IS NOT NULL)"
 
 
-def sighting_has_error() -> Column:
-    """True when any error rule fails: a plain boolean expression, compiled with the scan."""
-    out = F.lit(False)
-    for cond, _rule, _col, _value, severity in _sighting_rules():
-        if severity == ERROR:
-            out = out | F.coalesce(cond, F.lit(False))
-    return out
+def sighting_has_error_sql() -> str:
+    """SQL of a plain boolean: true when any error rule fails (compiled with the scan)."""
+    return " OR ".join(f"coalesce({cond}, false)" for cond, _r, _c, _v, sev in _sighting_rules() if sev == ERROR)
 
 
 def with_sighting_checks(stg: DataFrame, dims: Mapping[str, DataFrame], report: bool = True) -> DataFrame:
     """Add ``has_error`` and, with ``report``, the ``violations`` array to every row, in one pass."""
     looked = with_reference_lookups(stg, dims)
-    checked = looked.withColumn("has_error", sighting_has_error())
-    if not report:
-        return checked.select(*stg.columns, "has_error")
-    checked = checked.withColumn("violations", sighting_violations())
-    return checked.select(*stg.columns, "violations", "has_error")
+    exprs = [f"`{c}`" for c in stg.columns]
+    if report:
+        exprs.append(f"{sighting_violations_sql()} AS violations")
+    exprs.append(f"({sighting_has_error_sql()}) AS has_error")
+    return looked.selectExpr(*exprs)
 
 
 def explode_violations(checked: DataFrame, key: str = "fid") -> DataFrame:
