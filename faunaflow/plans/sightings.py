@@ -151,6 +151,8 @@ def import_sightings(
         taken = S.is_pending() & ~F.col("has_error") & ~geo.altitude_out_of_order()
         return out.withColumn("_ff_taken", F.coalesce(taken, F.lit(False)))
 
+    if S.pending_rows(stg.select("import_valid", "date_import")).limit(1).count() == 0:
+        return SightingLoad(stg, None, None, None, None, None, None, idle=True)
     rows = run.work("checked", checked)
     taken = rows.filter("_ff_taken")
     if taken.limit(1).count() == 0:
