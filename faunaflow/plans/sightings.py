@@ -151,12 +151,17 @@ def import_sightings(
         taken = S.is_pending() & ~F.col("has_error") & ~geo.altitude_out_of_order()
         return out.withColumn("_ff_taken", F.coalesce(taken, F.lit(False)))
 
-    if S.pending_rows(stg.select("import_valid", "date_import")).limit(1).count() == 0:
+    to_stamp = F.col("id_occurrence").isNotNull() & F.col("date_import").isNull()
+    work = stg.select("import_valid", "date_import", "id_occurrence").filter(S.is_pending() | to_stamp)
+    if work.limit(1).count() == 0:
         return SightingLoad(stg, None, None, None, None, None, None, idle=True)
     rows = run.work("checked", checked)
     taken = rows.filter("_ff_taken")
     if taken.limit(1).count() == 0:
-        return SightingLoad(stg, None, None, None, None, None, None, idle=True)
+        if rows.filter(to_stamp).limit(1).count() == 0:
+            return SightingLoad(stg, None, None, None, None, None, None, idle=True)
+        out = run.step("staging", lambda: S.stamp_imported(rows.select(*cols), day))
+        return SightingLoad(out, None, None, None, None, None, None)
 
     top = max_ids(stg, ["id_releve", "id_occurrence"])
     event_start = max(top["id_releve"], _top(targets.events, "id_releve"), floors.get("id_releve", 0)) + 1

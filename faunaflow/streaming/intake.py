@@ -91,8 +91,8 @@ def sighting_intake(
         run = Run(spark, _batch_dir(work_dir, batch_id))
         batch = batch.withColumn("_ff_unstamped", F.col("date_import").isNull())
         load = import_sightings(spark, batch, dims, run, run_date, targets, floors)
-        if load.idle:
-            run.step("staging", lambda: batch)
+        if load.idle or load.links is None:
+            run.step("staging", lambda: load.staging)
         run.step("links", lambda: load.links if load.links is not None else batch.select(
             "fid", F.lit(None).cast("long").alias("id_counting")).limit(0))
 
