@@ -153,8 +153,17 @@ def observation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_observations(load, run, dims)
 
 
+FLAT_COLUMNS = (
+    "id_counting bigint, id_occurrence bigint, id_releve bigint, id_dataset bigint, id_digitiser bigint, "
+    "observers_txt string, date_min timestamp_ntz, date_max timestamp_ntz, hour_min string, hour_max string, "
+    "cd_nom bigint, nom_cite string, count_min int, count_max int, presence_label string"
+)
+
+
 def flatten_observations(load: SightingLoad, run: Run, dims: SightingDims) -> DataFrame:
-    """Countings joined to their occurrence and event, lineage stripped."""
+    """Countings joined to their occurrence and event, lineage stripped; empty when the load made none."""
+    if load.countings is None:
+        return run.spark.createDataFrame([], FLAT_COLUMNS)
     counted = run.work("counted", lambda: None)
     rows = S.with_filled_taxon(counted, dims.taxa)
     rows = S.observer_labels(rows, dims.persons)
