@@ -34,6 +34,6 @@ def test_python_only_for_ring_crossings(spark, small_dir):
 
 def test_scan_is_pruned_and_filtered(spark, small_dir):
     text = plan(G.pending_sightings(spark, small_dir))
-    assert "PushedFilters: [IsNotNull(import_valid), IsNull(date_import)" in text or "IsNull(date_import)" in text
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
+    assert "PushedFilters: [" in scan and "IsNull(date_import)" in scan
     assert "comment" not in scan and "geom_local" not in scan
