@@ -6,8 +6,9 @@ registers are candidates; the share of equal registers, less the share expected
 similarity and sorts out most false ones; the texts decide the rest.
 
 Documents with equal shingle sets are one node from the start. In a few rounds, each bucket of candidates
-compares its members with one member only, and what is linked counts as one component. The last round then
-compares the few pairs of a bucket that are still apart, so that large groups of copies never meet pair by pair.
+compares its members with one member only, and what is linked counts as one component. The last round compares
+what is still apart: in small buckets each pair, in large ones the pairs that share one of their rarest shingles,
+as every similar pair must. So large groups of copies never meet pair by pair, and no pair is left out.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faunaflow.llm import text as T
@@ -29,6 +30,8 @@ VALUE_BITS = 44
 #: Two documents of similarity 0.8 share one of 42 bands of 6 registers but for 3 cases in a million.
 BAND_ROWS, BANDS = 6, 42
 STAR_ROUNDS = 3
+#: Buckets of up to so many nodes compare each pair in the last round.
+SMALL_BUCKET = 24
 
 _EMPTY = np.uint16(65535)
 #: For each bucket, the order in which it looks for a filled one when it is empty itself.
@@ -76,13 +79,16 @@ def _linked(docs: DataFrame, nodes: DataFrame, work: Workspace, size: int, perce
         now = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # Buckets whose members are all linked already are done.
         order = F.struct((F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))).alias("o"), F.col("node").alias("center"), F.col("component").alias("center_component"))
-        centers = now.groupBy("band").agg(F.min(order).alias("c"), F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("band", "c.center", "c.center_component")
+        centers = now.groupBy("band").agg(F.min(order).alias("c"), F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")).filter("lo < hi").select("band", "n", "c.center", "c.center_component")
         if turn < STAR_ROUNDS:
             pairs = now.join(centers, "band").filter("component != center_component").select(F.col("node").alias("x"), F.col("center").alias("y"))
         else:
-            open_ = work.saved(now.join(centers.select("band"), "band"), "open")
-            other = open_.select("band", F.col("node").alias("y"), F.col("component").alias("other"))
-            pairs = open_.join(other, "band").filter("node < y AND component != other").select(F.col("node").alias("x"), "y")
+            apart = work.saved(now.join(centers.select("band", "n"), "band"), "apart")
+            few = apart.filter(F.col("n") <= SMALL_BUCKET)
+            other = few.select("band", F.col("node").alias("y"), F.col("component").alias("other"))
+            pairs = few.join(other, "band").filter("node < y AND component != other").select(F.col("node").alias("x"), "y")
+            many = apart.filter(F.col("n") > SMALL_BUCKET).select("node", "component").distinct()
+            pairs = pairs.unionByName(_sharing_rare_shingles(many.join(texts, "node"), work, size, percent, letters))
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         pairs = work.saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
@@ -94,6 +100,25 @@ def _linked(docs: DataFrame, nodes: DataFrame, work: Workspace, size: int, perce
     return component
 
 
+def _sharing_rare_shingles(nodes: DataFrame, work: Workspace, size: int, percent: int, letters: np.ndarray) -> DataFrame:
+    """All pairs (x, y) of different components that can be similar, from ``nodes`` (node, component, text).
+
+    With the shingles of each set ordered from rare to frequent, two similar sets share one among the first
+    ones, and enough shingles are left from there on to reach the overlap that their sizes ask for.
+    """
+    sets = work.saved(nodes.mapInArrow(lambda batches: _exploded(batches, size, letters), "node long, component long, size long, shingle long"), "sets")
+    frequency = sets.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    rarest = Window.partitionBy("node").orderBy("frequency", "shingle")
+    ranked = sets.join(frequency, "shingle").withColumn("left", F.col("size") - F.row_number().over(rarest) + 1)
+    first = work.saved(ranked.filter(F.col("left") * 100 >= F.col("size") * percent).filter("frequency > 1").drop("frequency"), "rare")
+    main = first.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).filter("n > 1")
+    # Of two components that meet at a shingle, one at least isn't the largest there.
+    minor = first.join(main, "shingle").filter("component != main").drop("main", "n")
+    other = first.select("shingle", *(F.col(c).alias(f"{c}_y") for c in ("node", "component", "size", "left")))
+    reach = (F.least("left", "left_y") * (100 + percent) >= (F.col("size") + F.col("size_y")) * percent) & (F.col("component") != F.col("component_y"))
+    return minor.join(other, (minor["shingle"] == other["shingle"]) & reach).select(F.col("node").alias("x"), F.col("node_y").alias("y")).distinct()
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int, letters: np.ndarray) -> DataFrame:
     """The pairs (a, b) that are similar enough: by size and sketch first, then by their whole texts."""
 
@@ -130,6 +155,16 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int, letters: np.ndarray)
             )
 
 
+def _exploded(batches: Iterator[pa.RecordBatch], size: int, letters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in T.blocks(batch["text"]):
+            keys = _one_block(block, size, letters)
+            text = (keys >> np.uint64(52)).astype(np.int64)
+            columns = [batch[c].slice(block.first, len(block)).to_numpy()[text] for c in ("node", "component")]
+            columns += [np.bincount(text, minlength=len(block))[text], (keys & np.uint64(2**52 - 1)).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["node", "component", "size", "shingle"])
+
+
 def sketch(keys: np.ndarray, n: int) -> np.ndarray:
     """Registers of n texts from their sorted shingle sets; a text without shingles has none filled."""
     cells = keys >> np.uint64(VALUE_BITS)

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faunaflow.llm.near_duplicates import near_duplicates
+from faunaflow.llm.token_counts import token_counts
 from faunaflow.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs; one document of each group is kept."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2, percent=80)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
+    return token_counts(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=512)
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

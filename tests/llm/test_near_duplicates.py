@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from faunaflow.llm import near_duplicates as N
 from faunaflow.llm import text as T
@@ -46,10 +47,12 @@ def made_up_rows():
     return [(i * 3, texts[k]) for i, k in enumerate(order)]
 
 
-def test_components_match_all_pairs(spark):
+@pytest.mark.parametrize("small_bucket", [24, 0])
+def test_components_match_all_pairs(spark, monkeypatch, small_bucket):
+    monkeypatch.setattr(N, "SMALL_BUCKET", small_bucket)
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, 1, "z") for i, t in rows], "doc_id long, text string, component int, node string")
-    for size in (2, 5):
+    for size in (2, 5) if small_bucket else (2,):
         got = {tuple(r) for r in N.near_duplicates(docs, size, 80).collect()}
         assert got == brute_force(rows, size, 80)
 
