@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from faunaflow.llm.mixing import mix_sources, tempered_weights
 from faunaflow.llm.near_duplicates import near_duplicates
+from faunaflow.llm.sharding import shard
 from faunaflow.llm.token_counts import token_counts
+from faunaflow.llm.token_files import token_file_digest, write_token_files
 from faunaflow.sources.tables import read_table
 
 
@@ -21,6 +25,33 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=512)
 
 
+def coded_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as Huffman-coded token ids and read each document's place, size and checksum back."""
+    path = write_token_files(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return token_file_digest(spark, path)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus with small sources lifted: each weighs its bytes to the power of 0.7, over one epoch."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mix_sources(docs, tempered_weights(docs, 0.7), epochs=1.0)
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of each document in 16 shards of equal bytes, with size and checksum of the text that was placed there."""
+    placed = shard(read_table(spark, tables_dir, "documents"), shards=16)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
