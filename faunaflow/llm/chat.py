@@ -7,6 +7,7 @@ the transcript. The text of assistant turns is what a model should learn; its pl
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Iterator
@@ -148,3 +149,25 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 def read_loss(formatted: str, loss: list[dict]) -> str:
     """All text that the loss mask covers."""
     return "".join(unescape(formatted[span["start"] : span["end"]]) for span in loss)
+
+
+def transcript_digest(transcripts: DataFrame) -> DataFrame:
+    """What is read back from each transcript: its turns and the text under its loss mask, as counts and sha256 sums."""
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                turns, learned = read_turns(row["formatted"]), read_loss(row["formatted"], row["loss"])
+                listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+                rows.append((row["conv_id"], len(turns), _sha256(listed), len(learned), _sha256(learned), len(row["formatted"])))
+            kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            columns = list(zip(*rows)) or [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[x.split()[0] for x in schema.split(", ")])
+
+    return transcripts.select("conv_id", "formatted", "loss").mapInArrow(digest, schema)
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()

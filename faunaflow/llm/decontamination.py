@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.llm import text as T
-from faunaflow.llm.line_frequency import text_key
+from faunaflow.llm.selection import text_key
 from faunaflow.llm.storage import Workspace
 
 SHINGLE_WORDS = 3
@@ -76,16 +76,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     return out.select(*row, "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"))
 
 
-def without_contaminated(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text isn't contaminated, with all their columns."""
-    gone = judged.filter("contaminated").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_anti")
-
-
 def _bits(shingles: DataFrame) -> np.ndarray:
     """A filter that lets all shingles of a table pass, and few others."""
     place = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
-    cells = shingles.groupBy(F.shiftright(place, 5).alias("cell")).agg(F.bit_or(F.shiftleft(F.lit(1).cast("long"), place.bitwiseAND(F.lit(31)).cast("int"))).alias("bits")).toPandas()
+    cells = shingles.groupBy(F.shiftright(place, 5).alias("cell")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(31)).cast("int"))).alias("bits")).toPandas()
     out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     out[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
     return out

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.llm import text as T
+from faunaflow.llm.selection import text_key
 from faunaflow.llm.storage import Workspace
 
 #: A very common line is dealt over so many join keys.
@@ -82,11 +83,6 @@ def without_frequent_lines(docs: DataFrame, judged: DataFrame, host: str = "sour
     return joined.select(*docs.columns)
 
 
-def text_key() -> Column:
-    """Names a text among the rows that share its doc_id."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
-
-
 @dataclass
 class Lines:
     """\\n-split lines of a block: text number, byte range, and words as a range of the block's words."""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.llm import text as T
 from faunaflow.llm.components import connected_components
+from faunaflow.llm.selection import text_key
 from faunaflow.llm.storage import Workspace
 
 BUCKETS = 256
@@ -39,7 +40,7 @@ _DONOR_RANK = np.argsort(np.random.default_rng(7).random((BUCKETS, BUCKETS)), ax
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, letters: np.ndarray = T.SPACED) -> DataFrame:
-    """One row per row of ``docs`` (doc_id long, text): doc_id, n_shingles, component_id, kept.
+    """One row per row of ``docs`` (doc_id long, text): doc_id, n_shingles, component_id, kept, text_key.
 
     Texts are lower-cased (A-Z). A document's set is its distinct shingles of ``shingle_words`` words; a
     shorter text is one shingle. Documents are linked where 100 * intersection >= percent * union, and
@@ -50,7 +51,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     work = Workspace(docs.sparkSession, "near-duplicates")
     docs = docs.select("doc_id", "text")
     sketched = work.saved(
-        docs.mapInArrow(lambda batches: _sketches(batches, shingle_words, letters), "doc_id long, n_shingles long, set_a long, set_b long, sketch binary"),
+        docs.withColumn("text_key", text_key()).mapInArrow(lambda batches: _sketches(batches, shingle_words, letters), "doc_id long, text_key long, n_shingles long, set_a long, set_b long, sketch binary"),
         "sketches",
     )
     linkable = sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -62,7 +63,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     smallest = groups.join(components, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
     out = sketched.drop("sketch").join(smallest, ["set_a", "set_b"], "left")
     component = F.when(F.col("doc_id").isNull(), None).when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key")
 
 
 def _linked(docs: DataFrame, nodes: DataFrame, work: Workspace, size: int, percent: int, letters: np.ndarray) -> DataFrame:
@@ -150,8 +151,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int, letters: np.ndarray)
                 np.cumsum(T.mix((keys << np.uint64(12)) + np.uint64(salt)), out=total[1:])
                 sums.append((total[offsets[1:]] - total[offsets[:-1]]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(block.first, len(block)).cast(pa.int64()), pa.array(counts), *map(pa.array, sums), pa.array([x.tobytes() for x in sketch(keys, len(block))], pa.binary())],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"],
+                [batch["doc_id"].slice(block.first, len(block)).cast(pa.int64()), batch["text_key"].slice(block.first, len(block)), pa.array(counts), *map(pa.array, sums), pa.array([x.tobytes() for x in sketch(keys, len(block))], pa.binary())],
+                names=["doc_id", "text_key", "n_shingles", "set_a", "set_b", "sketch"],
             )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.llm import text as T
 from faunaflow.llm.line_frequency import base_counts, split_lines
+from faunaflow.llm.selection import text_key
 from faunaflow.llm.storage import Workspace
 
 FEATURES = 256
@@ -44,7 +45,7 @@ class Model:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, the chance that the label is 1) of each row of ``docs`` (doc_id long, text).
+    """``doc_id``, ``text_key`` and ``score`` (0 to 1, the chance that the label is 1) of each row of ``docs`` (doc_id long, text).
 
     ``labels`` has doc_id and label (0 or 1); rows with a null in either are ignored, and of several labels of a
     document the larger counts. Null and empty texts are scored by their statistics, all zero. Without any label each
@@ -52,19 +53,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "quality")
     columns = ", ".join(f"{c} double" for c in STATISTICS)
-    measured = work.saved(docs.select("doc_id", "text").mapInArrow(_measured, f"doc_id long, {columns}"), "statistics")
+    measured = work.saved(docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(_measured, f"doc_id long, text_key long, {columns}"), "statistics")
     known = labels.filter("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
     labelled = work.saved(measured.join(known, "doc_id"), "labelled")
     model = fit(labelled)
     if model is None:
-        return measured.select("doc_id", F.lit(0.5).alias("score"))
+        return measured.select("doc_id", "text_key", F.lit(0.5).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(shared.value.score(_matrix(batch)))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(shared.value.score(_matrix(batch)))], names=["doc_id", "text_key", "score"])
 
-    return measured.mapInArrow(score, "doc_id long, score double")
+    return measured.mapInArrow(score, "doc_id long, text_key long, score double")
 
 
 def fit(labelled: DataFrame) -> Model | None:
@@ -182,4 +183,4 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in T.blocks(batch["text"]):
             found = text_statistics(block)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(block.first, len(block)).cast(pa.int64()), *(pa.array(np.ascontiguousarray(x)) for x in found.T)], names=["doc_id", *STATISTICS])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(block.first, len(block)).cast(pa.int64()), batch["text_key"].slice(block.first, len(block)), *(pa.array(np.ascontiguousarray(x)) for x in found.T)], names=["doc_id", "text_key", *STATISTICS])

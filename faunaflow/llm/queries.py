@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faunaflow.llm.decontamination import contamination
+from faunaflow.llm.line_frequency import judge_documents
 from faunaflow.llm.mixing import mix_sources, tempered_weights
 from faunaflow.llm.near_duplicates import near_duplicates
+from faunaflow.llm.quality_classifier import quality_scores
 from faunaflow.llm.sharding import shard
 from faunaflow.llm.token_counts import token_counts
 from faunaflow.llm.token_files import token_file_digest, write_token_files
+from faunaflow.llm.toxicity import THRESHOLD, toxicity_scores
 from faunaflow.sources.tables import read_table
 
 
@@ -52,6 +56,40 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 13 words of the benchmark, and a checksum of the items found."""
+    judged = contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window=13, percent=5)
+    return judged.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts that quality rules look at, and whether a document keeps enough text without its source's common lines."""
+    judged = judge_documents(read_table(spark, tables_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_words_left")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document; a third of the labels is held out of training."""
+    return _predicted(toxicity_scores(read_table(spark, tables_dir, "documents"), _training_labels(spark, tables_dir, "toxic")), THRESHOLD)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document; a third of the labels is held out of training."""
+    return _predicted(quality_scores(read_table(spark, tables_dir, "documents"), _training_labels(spark, tables_dir, "quality")), 0.5)
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def _training_labels(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, "labels").filter(~_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

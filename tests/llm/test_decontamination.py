@@ -1,7 +1,8 @@
 import random
 import re
 
-from faunaflow.llm.decontamination import contamination, without_contaminated
+from faunaflow.llm.decontamination import contamination
+from faunaflow.llm.selection import without
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -46,7 +47,7 @@ def test_hits_match_a_search_of_all_windows(spark):
         judged = contamination(table, spark.createDataFrame(chosen, "item_id long, text string")).cache()
         got = sorted(((r.doc_id, r.n_words, r.n_hit, tuple(r.items), r.contaminated) for r in judged.collect()), key=str)
         assert got == expected(docs, chosen)
-        clean = without_contaminated(table, judged)
+        clean = without(table, judged.filter("contaminated"))
         assert clean.columns == table.columns
         assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(str(r[0]) for r in got if not r[4])
 

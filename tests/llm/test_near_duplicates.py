@@ -53,7 +53,7 @@ def test_components_match_all_pairs(spark, monkeypatch, small_bucket):
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, 1, "z") for i, t in rows], "doc_id long, text string, component int, node string")
     for size in (2, 5) if small_bucket else (2,):
-        got = {tuple(r) for r in N.near_duplicates(docs, size, 80).collect()}
+        got = {tuple(r)[:4] for r in N.near_duplicates(docs, size, 80).collect()}
         assert got == brute_force(rows, size, 80)
 
 
