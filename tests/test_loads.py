@@ -106,3 +106,17 @@ def test_survey_load_properties(spark, small_dir):
     day = F.to_date("visit_date_min")
     assert joined.groupBy("transect", day).agg(F.countDistinct("id_base_visit").alias("n")).filter("n > 1").count() == 0
     assert out.count() == out.select("id_observation").distinct().count()
+
+
+def test_survey_load_keeps_observers_and_summaries_of_held_parents(spark, mid_dir, tmp_path):
+    from faunaflow.operators import surveys as V
+    from faunaflow.plans.runs import Run
+    from faunaflow.plans.surveys import import_surveys
+    from faunaflow.plans.survey_queries import survey_context
+    from faunaflow.sources.tables import Tables
+
+    t = Tables(spark, mid_dir)
+    load = import_surveys(spark, t.survey_staging, t.persons, survey_context(spark, t), Run(spark, str(tmp_path / "run")))
+    assert load.visit_observers.count() == V.build_visit_observers(t.survey_staging, t.persons).count()
+    assert load.visit_complements.count() == V.build_visit_complements(t.survey_staging).count()
+    assert load.site_complements.count() == V.build_site_complements(t.survey_staging).count()
