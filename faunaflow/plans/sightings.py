@@ -146,10 +146,12 @@ def import_sightings(
     day = F.lit(run_date).cast("date")
 
     def checked() -> DataFrame:
-        prepared = prepare_sightings(stg, dims)
+        prepared = prepare_sightings(stg.withColumn("_ff_given", F.struct(*cols)), dims)
         out = quality.with_sighting_checks(prepared, dims.as_map(), report=False)
         taken = S.is_pending() & ~F.col("has_error") & ~geo.altitude_out_of_order()
-        return out.withColumn("_ff_taken", F.coalesce(taken, F.lit(False)))
+        out = out.withColumn("_ff_taken", F.coalesce(taken, F.lit(False)))
+        # Rows that aren't taken go back as they were given.
+        return out.withColumn("_ff_given", F.when(~F.col("_ff_taken"), F.col("_ff_given")))
 
     to_stamp = F.col("id_occurrence").isNotNull() & F.col("date_import").isNull()
     work = stg.select("import_valid", "date_import", "id_occurrence").filter(S.is_pending() | to_stamp)
@@ -160,7 +162,7 @@ def import_sightings(
     if taken.limit(1).count() == 0:
         if rows.filter(to_stamp).limit(1).count() == 0:
             return SightingLoad(stg, None, None, None, None, None, None, idle=True)
-        out = run.step("staging", lambda: S.stamp_imported(rows.select(*cols), day))
+        out = run.step("staging", lambda: S.stamp_imported(rows.select("_ff_given.*"), day))
         return SightingLoad(out, None, None, None, None, None, None)
 
     top = max_ids(stg, ["id_releve", "id_occurrence"])
@@ -244,7 +246,7 @@ def import_sightings(
     )
 
     def staging() -> DataFrame:
-        untaken = rows.filter(~F.col("_ff_taken")).select(*cols)
+        untaken = rows.filter(~F.col("_ff_taken")).select("_ff_given.*")
         loaded = counted_rows.select(*cols)
         return S.stamp_imported(untaken.unionByName(loaded), day)
 
