@@ -120,3 +120,18 @@ def test_survey_load_keeps_observers_and_summaries_of_held_parents(spark, mid_di
     assert load.visit_observers.count() == V.build_visit_observers(t.survey_staging, t.persons).count()
     assert load.visit_complements.count() == V.build_visit_complements(t.survey_staging).count()
     assert load.site_complements.count() == V.build_site_complements(t.survey_staging).count()
+
+
+def test_sightings_that_are_not_loaded_keep_their_values(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from faunaflow.plans.runs import Run
+    from faunaflow.plans.sightings import SightingDims, import_sightings
+    from faunaflow.sources.tables import Tables
+
+    t, day = Tables(spark, small_dir), dt.date(2031, 5, 6)
+    load = import_sightings(spark, t.sighting_staging, SightingDims.from_tables(t), Run(spark, str(tmp_path / "run")), day)
+    left = load.staging.filter(~F.col("date_import").eqNullSafe(F.lit(day)))
+    assert left.count() > 0 and left.exceptAll(t.sighting_staging).count() == 0
