@@ -83,11 +83,17 @@ def fit(labelled: DataFrame) -> Model | None:
             half = batch["half"].to_numpy()
             for i in (0, 1):
                 total[i] += x[half == i].T @ x[half == i]
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+        lines = total.reshape(-1, FEATURES + 2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(lines))), pa.array([x.tobytes() for x in lines], pa.binary())], names=["line", "sums"])
+
+    def added(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x) for x in parts["sums"].to_pylist())
+        return pa.table({"line": parts["line"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
     halves = labelled.withColumn("half", _half())
-    parts = halves.repartition(SUMMING_TASKS, "doc_id").mapInArrow(sums, "sums binary").collect()
-    both = sum(np.frombuffer(r["sums"]).reshape(2, FEATURES + 2, FEATURES + 2) for r in parts)
+    # Lines of the matrices are added up in tasks, so the driver gets two matrices from any number of partitions.
+    lines = halves.repartition(SUMMING_TASKS, "doc_id").mapInArrow(sums, "line long, sums binary").groupBy("line").applyInArrow(added, "line long, sums binary").collect()
+    both = np.stack([np.frombuffer(r["sums"]) for r in sorted(lines, key=lambda r: r["line"])]).reshape(2, FEATURES + 2, FEATURES + 2)
 
     def solved(total: np.ndarray, ridge: float) -> np.ndarray:
         return np.linalg.solve(total[:-1, :-1] + ridge * max(total[0, 0], 1.0) * np.eye(FEATURES + 1), total[:-1, -1])
