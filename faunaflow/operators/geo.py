@@ -240,108 +240,118 @@ _REPAIRED = T.StructType(
 )
 
 
-def _ring_area(xs: np.ndarray, ys: np.ndarray) -> float:
-    return 0.5 * float(np.sum(xs[:-1] * ys[1:] - xs[1:] * ys[:-1]))
+def _meeting_point(a0: np.ndarray, a1: np.ndarray, b0: np.ndarray, b1: np.ndarray) -> np.ndarray:
+    """A common point of two segments: an end of one that lies on the other, else where they cross."""
+    for p, q, r in ((b0, a0, a1), (b1, a0, a1), (a0, b0, b1), (a1, b0, b1)):
+        if _orient(*q, *r, *p) == 0 and _on_segment(*q, *r, *p):
+            return p
+    start, end = _orient(*b0, *b1, *a0), _orient(*b0, *b1, *a1)
+    return a0 + start / (start - end) * (a1 - a0)
 
 
-def _split_ring(xs: np.ndarray, ys: np.ndarray, depth: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Split a closed ring at its crossings into simple closed loops of non-zero area."""
-    xs, ys = _drop_repeats(xs, ys)
-    if len(xs) < 4:
-        return []
-    cross = ring_crossings(xs, ys)
-    if not cross or depth > 50:
-        return [(xs, ys)] if abs(_ring_area(xs, ys)) > 0 else []
-    a, b = cross[0]
-    ax, ay, bx, by = xs[a], ys[a], xs[a + 1], ys[a + 1]
-    cx, cy, dx, dy = xs[b], ys[b], xs[b + 1], ys[b + 1]
-    den = (bx - ax) * (dy - cy) - (by - ay) * (dx - cx)
-    if den == 0:
-        # Overlapping collinear segments: drop the fold-back vertex and retry.
-        keep = np.ones(len(xs), dtype=bool)
-        keep[a + 1] = False
-        nx, ny = xs[keep], ys[keep]
-        if nx[0] != nx[-1] or ny[0] != ny[-1]:
-            nx, ny = np.append(nx, nx[0]), np.append(ny, ny[0])
-        return _split_ring(nx, ny, depth + 1)
-    s = ((cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)) / den
-    px, py = ax + s * (bx - ax), ay + s * (by - ay)
-    loop1_x = np.concatenate([[px], xs[a + 1 : b + 1], [px]])
-    loop1_y = np.concatenate([[py], ys[a + 1 : b + 1], [py]])
-    loop2_x = np.concatenate([xs[: a + 1], [px], xs[b + 1 :]])
-    loop2_y = np.concatenate([ys[: a + 1], [py], ys[b + 1 :]])
-    return _split_ring(loop1_x, loop1_y, depth + 1) + _split_ring(loop2_x, loop2_y, depth + 1)
+def _simple_loops(ring: np.ndarray) -> list[np.ndarray]:
+    """The closed loops without crossings that a ring of (x, y) rows traces; flat ones are left out.
+
+    Each cut leaves two loops with fewer vertices than before, so any number of crossings is resolved.
+    """
+    loops, todo = [], [ring]
+    while todo:
+        ring = todo.pop()
+        ring = np.column_stack(_drop_repeats(*np.vstack([ring, ring[:1]]).T))
+        n = len(ring) - 1
+        if n < 3:
+            continue
+        crossings = ring_crossings(*ring.T)
+        if not crossings:
+            loops.append(ring)
+            continue
+        a, b = crossings[0]
+        corners = ring[:-1]
+        if b == a + 1 or (a == 0 and b == n - 1):
+            # Neighbours that fold back on each other make a spike without area.
+            todo.append(np.delete(corners, b if b == a + 1 else 0, axis=0))
+            continue
+        p = _meeting_point(ring[a], ring[a + 1], ring[b], ring[b + 1])
+        todo.append(np.vstack([p, corners[a + 1 : b + 1]]))
+        todo.append(np.vstack([corners[: a + 1], p, corners[b + 1 :]]))
+    return loops
+
+
+def _cuts(ring: np.ndarray, y: float) -> np.ndarray:
+    """Where a closed ring crosses a horizontal line, from left to right."""
+    (x0, y0), (x1, y1) = ring[:-1].T, ring[1:].T
+    over = (y0 > y) != (y1 > y)
+    return np.sort(x0[over] + (y - y0[over]) * (x1[over] - x0[over]) / (y1[over] - y0[over]))
+
+
+def _polygons(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
+    """Polygons (an outline, then its holes) of all loops of some rings, by the even-odd rule."""
+
+    def area(loop: np.ndarray) -> float:
+        x, y = (loop - loop[0]).T
+        return abs(float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1])))
+
+    loops = sorted((loop for ring in rings for loop in _simple_loops(ring)), key=area, reverse=True)
+    polygons: dict[int, list[np.ndarray]] = {}
+    for i, loop in enumerate(loops):
+        y = np.unique(loop[:, 1])[:2].mean()
+        x = _cuts(loop, y)[:2].mean()
+        around = [j for j in range(i) if np.sum(_cuts(loops[j], y) < x) % 2]
+        outlines = [j for j in around if j in polygons]
+        if len(around) % 2 and outlines:
+            polygons[outlines[-1]].append(loop)
+        else:
+            polygons[i] = [loop]
+    return list(polygons.values())
 
 
 @F.pandas_udf(_REPAIRED)
-def split_self_crossing(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
-    """Arrow-batched split of self-crossing closed rings into polygons, one part per loop."""
+def valid_polygons(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+    """Arrow-batched repair of polygons, given as x and y by part and ring; no type where no area is left."""
     gtypes, parts = [], []
-    for x, y in zip(xs, ys):
-        loops = _split_ring(np.asarray(x, dtype=float), np.asarray(y, dtype=float))
-        gtypes.append("MultiPolygon" if len(loops) > 1 else ("Polygon" if loops else None))
-        parts.append([[[[float(u), float(v)] for u, v in zip(lx, ly)]] for lx, ly in loops])
+    for px, py in zip(xs, ys):
+        found = [
+            polygon
+            for rx, ry in zip(px, py)
+            for polygon in _polygons([np.column_stack([x, y]).astype(float) for x, y in zip(rx, ry)])
+        ]
+        gtypes.append("MultiPolygon" if len(found) > 1 else ("Polygon" if found else None))
+        parts.append([[ring.tolist() for ring in polygon] for polygon in found])
     return pd.DataFrame({"gtype": gtypes, "parts": parts})
 
 
 def repair_geometries(stg: DataFrame, geom: str = "geom_local", key: str = "fid") -> DataFrame:
-    """Make invalid geometries valid, pending or not; returns ``stg`` with ``geom`` repaired.
+    """Make invalid geometries valid, pending or not; returns ``stg`` with ``geom`` repaired and ``repair_reason``.
 
-    Open rings are closed; repeated consecutive vertices are dropped; a shape
-    too small for its type collapses to a line or a point; a self-crossing ring
-    is split at its crossings into a multipolygon of simple loops.  Valid
-    geometries are not touched, and only invalid ones reach Python.
+    Every ring of every part of an invalid polygon is closed, freed of repeated vertices and cut at its
+    crossings into simple loops, which become outlines and holes by the even-odd rule.  A polygon without any
+    area becomes a line through its vertices, a line without length a point.  Valid geometries are not
+    touched, and only invalid polygons reach Python.
     """
-    bad = find_invalid_geometries(stg, geom, key).withColumnRenamed("reason", "_ff_reason")
+    bad = find_invalid_geometries(stg, geom, key).withColumnRenamed("reason", "repair_reason")
     marked = stg.join(bad, key, "left")
     g = F.col(geom)
-    closed_parts = F.transform(g["parts"], lambda p: F.transform(p, close_ring))
-    dedup = F.transform(
-        closed_parts,
-        lambda p: F.transform(
-            p,
-            lambda r: F.filter(r, lambda v, i: (i == 0) | ~v.eqNullSafe(r[F.greatest(i - 1, F.lit(0))])),
-        ),
-    )
-    distinct_pts = F.array_distinct(F.flatten(F.flatten(g["parts"])))
-    collapsed = F.when(
-        F.size(distinct_pts) >= 2,
-        F.struct(F.lit("LineString").alias("gtype"), g["srid"].alias("srid"), F.array(F.array(distinct_pts)).alias("parts")),
-    ).otherwise(
-        F.struct(
-            F.lit("Point").alias("gtype"),
-            g["srid"].alias("srid"),
-            F.array(F.array(F.slice(distinct_pts, 1, 1))).alias("parts"),
-        )
-    )
-    reclosed = F.struct(g["gtype"].alias("gtype"), g["srid"].alias("srid"), dedup.alias("parts"))
-    still_small = F.exists(F.flatten(dedup), lambda r: F.size(r) < 4)
-    simple = (
-        F.when(F.col("_ff_reason") == "too_few_points", collapsed)
-        .when((F.col("_ff_reason") == "ring_not_closed") & still_small, collapsed)
-        .when(F.col("_ff_reason") == "ring_not_closed", reclosed)
-        .otherwise(g)
+    corners = F.array_distinct(F.flatten(F.flatten(g["parts"])))
+    is_line = F.size(corners) >= 2
+    collapsed = F.struct(
+        F.when(is_line, F.lit("LineString")).otherwise(F.lit("Point")).alias("gtype"),
+        g["srid"].alias("srid"),
+        F.array(F.array(corners)).alias("parts"),
     )
-    fixed = marked.withColumn(geom, simple)
-    crossing = fixed.filter(F.col("_ff_reason") == "self_intersection")
-    others = fixed.filter(F.col("_ff_reason").isNull() | (F.col("_ff_reason") != "self_intersection"))
-    ring = F.element_at(F.element_at(F.col(f"{geom}.parts"), 1), 1)
-    split = crossing.withColumn(
-        "_ff_split",
-        split_self_crossing(F.transform(ring, lambda v: v["x"]), F.transform(ring, lambda v: v["y"])),
+    polygon = F.coalesce(F.col("repair_reason").isNotNull() & (g["gtype"] == "Polygon"), F.lit(False))
+
+    def values(name: str) -> Column:
+        return F.transform(g["parts"], lambda p: F.transform(p, lambda r: F.transform(r, lambda v: v[name])))
+
+    rebuilt = F.struct(
+        F.col("_ff_valid.gtype").alias("gtype"),
+        g["srid"].alias("srid"),
+        F.transform(
+            "_ff_valid.parts",
+            lambda p: F.transform(p, lambda r: F.transform(r, lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))),
+        ).alias("parts"),
     )
-    rebuilt = F.when(
-        F.col("_ff_split.gtype").isNotNull(),
-        F.struct(
-            F.col("_ff_split.gtype").alias("gtype"),
-            F.col(f"{geom}.srid").alias("srid"),
-            F.transform(
-                "_ff_split.parts",
-                lambda p: F.transform(
-                    p, lambda r: F.transform(r, lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))
-                ),
-            ).alias("parts"),
-        ),
-    ).otherwise(F.col(geom))
-    split = split.withColumn(geom, rebuilt).drop("_ff_split")
-    return others.unionByName(split).withColumnRenamed("_ff_reason", "repair_reason")
+    repaired = marked.filter(polygon).withColumn("_ff_valid", valid_polygons(values("x"), values("y")))
+    repaired = repaired.withColumn(geom, F.when(F.col("_ff_valid.gtype").isNotNull(), rebuilt).otherwise(collapsed))
+    others = marked.filter(~polygon).withColumn(geom, F.when(F.col("repair_reason").isNotNull(), collapsed).otherwise(g))
+    return others.unionByName(repaired.drop("_ff_valid"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.operators.tables import small
+from faunaflow.operators.vocabulary import apply_defaults
 from faunaflow.sources.schemas import VOCABULARY_COLUMNS, VOCABULARY_TYPES
 
 ERROR, WARNING = "error", "warning"
@@ -127,6 +128,19 @@ def with_sighting_checks(stg: DataFrame, dims: Mapping[str, DataFrame], report:
     return looked.selectExpr(*exprs)
 
 
+def mark_valid(stg: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """``stg`` with drafts that break no error rule marked as valid, so that the next load takes them.
+
+    A draft is a row without date_import whose import_valid is false or NULL.  Vocabulary defaults count for
+    the check but are not written; every other value and row stays as given.
+    """
+    given = stg.withColumn("_ff_given", F.struct("*"))
+    checked = with_sighting_checks(apply_defaults(given, dims["terms"]), dims, report=False)
+    passed = F.col("_ff_given.date_import").isNull() & ~F.col("has_error")
+    marked = F.when(passed, F.lit(True)).otherwise(F.col("_ff_given.import_valid")).alias("import_valid")
+    return checked.select(*[marked if c == "import_valid" else F.col(f"_ff_given.{c}").alias(c) for c in stg.columns])
+
+
 def explode_violations(checked: DataFrame, key: str = "fid") -> DataFrame:
     """One row per violation: key, rule, column_name, value, severity."""
     return checked.select(key, F.explode("violations").alias("_ff_v")).select(key, "_ff_v.*")

@@ -224,6 +224,10 @@ def sighting_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.explode_violations(checked)
 
 
+def marked_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn drafts that pass the checks into pending rows; per staging row, its import_valid."""
+    t = Tables(spark, tables_dir)
+    return quality.mark_valid(t.sighting_staging, SightingDims.from_tables(t).as_map()).select("fid", "import_valid")
 
 
 # --------------------------------------------------------------------------- reference SQL
@@ -263,3 +267,11 @@ def _violations_sql() -> str:
 
 
 SIGHTING_VIOLATIONS_SQL = _violations_sql()
+MARKED_SIGHTINGS_SQL = f"""
+WITH violations AS ({SIGHTING_VIOLATIONS_SQL})
+SELECT s.fid,
+       CASE WHEN s.date_import IS NULL
+             AND NOT EXISTS (SELECT 1 FROM violations v WHERE v.fid = s.fid AND v.severity = 'error')
+            THEN true ELSE s.import_valid END AS import_valid
+FROM sighting_staging s
+"""

@@ -47,6 +47,35 @@ def test_bowtie_is_invalid_and_repaired(spark):
     assert again.count() == 0
 
 
+def test_every_ring_of_a_repaired_shape_is_simple(spark):
+    square, inner = [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)], [(2, 2), (4, 4), (4, 2), (2, 4), (2, 2)]
+    with_hole = B.shape("Polygon", square)
+    with_hole["parts"][0] += B.shape("Polygon", inner)["parts"][0]
+    two_parts = B.shape("Polygon", [(x + 20, y) for x, y in BOWTIE])
+    two_parts["parts"] += B.shape("Polygon", square)["parts"]
+    zigzag = [(-1, 0), *((i, (-1) ** i) for i in range(81)), (81, 0), (-1, 0)]
+    shapes = {
+        1: (B.shape("Polygon", BOWTIE[:-1]), 2.0, 2),
+        2: (with_hole, 98.0, 1),
+        3: (two_parts, 102.0, 3),
+        4: (B.shape("Polygon", zigzag), 41.0, 81),
+        5: (B.shape("Polygon", [(0, 0), (4, 0), (4, 4), (4, 9), (4, 4), (0, 4), (0, 0)]), 16.0, 1),
+    }
+    flat = {6: B.shape("Polygon", [(0, 0), (2, 0), (1, 0), (0, 0)])}
+    stg = B.sighting_rows(spark, [{"fid": f, "geom_local": s[0]} for f, s in shapes.items()] + [{"fid": f, "geom_local": g} for f, g in flat.items()])
+    fixed = {r.fid: r.geom_local for r in geo.repair_geometries(stg).collect()}
+    assert fixed[6].gtype == "LineString"
+    for fid, (_, area, parts) in shapes.items():
+        found = 0.0
+        assert len(fixed[fid].parts) == parts, fid
+        for part in fixed[fid].parts:
+            for i, ring in enumerate(part):
+                xs, ys = np.array([v.x for v in ring]), np.array([v.y for v in ring])
+                assert ring[0] == ring[-1] and not geo.ring_crossings(xs, ys)
+                found += (-1 if i else 1) * abs(0.5 * np.sum(xs[:-1] * ys[1:] - xs[1:] * ys[:-1]))
+        assert math.isclose(found, area), fid
+
+
 def _segments_cross(p1, p2, p3, p4) -> bool:
     def orient(a, b, c):
         return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
