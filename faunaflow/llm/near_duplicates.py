@@ -30,7 +30,7 @@ MANTISSA_BITS = 10
 VALUE_BITS = 44
 #: Two documents of similarity 0.8 share one of 42 bands of 6 registers but for 3 cases in a million.
 BAND_ROWS, BANDS = 6, 42
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 #: Buckets of up to so many nodes compare each pair in the last round.
 SMALL_BUCKET = 24
 
@@ -45,7 +45,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Texts are lower-cased (A-Z). A document's set is its distinct shingles of ``shingle_words`` words; a
     shorter text is one shingle. Documents are linked where 100 * intersection >= percent * union, and
     ``component_id`` is the smallest doc_id reachable over links. Null and empty texts have no shingles
-    and stay alone. Rows that share a doc_id are taken as they are, each with its own text; a null doc_id
+    and stay alone. Rows that share a doc_id are one document, linked where any of its texts is; a null doc_id
     stays null and is never linked. Other columns are ignored.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
@@ -55,10 +55,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         "sketches",
     )
     linkable = sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    groups = work.saved(linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "groups")
-    nodes = work.saved(
-        linkable.join(groups, ["set_a", "set_b"]).filter("doc_id = node").select("node", "n_shingles", "sketch").dropDuplicates(["node"]), "nodes"
-    )
+    first = F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")
+    groups = work.saved(linkable.groupBy("set_a", "set_b").agg(first).select("set_a", "set_b", F.col("first.doc_id").alias("node"), "first.n_shingles", "first.sketch"), "groups")
+    nodes = groups.select("node", "n_shingles", "sketch")
     components = _linked(docs, nodes, work, shingle_words, percent, letters)
     smallest = groups.join(components, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
     out = sketched.drop("sketch").join(smallest, ["set_a", "set_b"], "left")
@@ -72,7 +71,8 @@ def _linked(docs: DataFrame, nodes: DataFrame, work: Workspace, size: int, perce
     shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last").select("band")
     members = work.saved(bands.join(shared, "band"), "members")
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    texts = work.saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node"), "texts")
+    texts = docs.join(wanted, "doc_id", "left_semi").withColumn("text_key", text_key()).dropDuplicates(["doc_id", "text_key"])
+    texts = work.saved(texts.withColumnRenamed("doc_id", "node"), "texts")
 
     component = members.select("node", F.col("node").alias("component")).limit(0)
     tried = None
@@ -97,21 +97,21 @@ def _linked(docs: DataFrame, nodes: DataFrame, work: Workspace, size: int, perce
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = work.saved(_confirmed(pairs, nodes, texts, size, percent, letters), "links")
         known = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        component = work.saved(connected_components(links.unionByName(known), work), "components")
+        component = connected_components(links.unionByName(known), work)
     return component
 
 
 def _sharing_rare_shingles(nodes: DataFrame, work: Workspace, size: int, percent: int, letters: np.ndarray) -> DataFrame:
-    """All pairs (x, y) of different components that can be similar, from ``nodes`` (node, component, text).
+    """All pairs (x, y) of different components that can be similar, from ``nodes`` (node, component, text, text_key).
 
     With the shingles of each set ordered from rare to frequent, two similar sets share one among the first
     ones, and enough shingles are left from there on to reach the overlap that their sizes ask for.
     """
-    sets = work.saved(nodes.mapInArrow(lambda batches: _exploded(batches, size, letters), "node long, component long, size long, shingle long"), "sets")
+    sets = work.saved(nodes.mapInArrow(lambda batches: _exploded(batches, size, letters), "node long, component long, text_key long, size long, shingle long"), "sets")
     frequency = sets.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    rarest = Window.partitionBy("node").orderBy("frequency", "shingle")
+    rarest = Window.partitionBy("node", "text_key").orderBy("frequency", "shingle")
     ranked = sets.join(frequency, "shingle").withColumn("left", F.col("size") - F.row_number().over(rarest) + 1)
-    first = work.saved(ranked.filter(F.col("left") * 100 >= F.col("size") * percent).filter("frequency > 1").drop("frequency"), "rare")
+    first = work.saved(ranked.filter(F.col("left") * 100 >= F.col("size") * percent).filter("frequency > 1").drop("frequency", "text_key"), "rare")
     main = first.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).filter("n > 1")
     # Of two components that meet at a shingle, one at least isn't the largest there.
     minor = first.join(main, "shingle").filter("component != main").drop("main", "n")
@@ -134,7 +134,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
         .select("a", "b", "n_shingles_a", "n_shingles_b", "sketch_a", "sketch_b")
         .mapInArrow(lambda batches: _likely(batches, percent / 100), "a long, b long")
     )
-    whole = likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b").select("a", "b", "text_a", "text_b")
+    whole = likely.join(side(texts.drop("text_key"), "a"), "a").join(side(texts.drop("text_key"), "b"), "b").select("a", "b", "text_a", "text_b")
     return whole.mapInArrow(lambda batches: _similar(batches, size, percent, letters), "a long, b long")
 
 
@@ -161,9 +161,9 @@ def _exploded(batches: Iterator[pa.RecordBatch], size: int, letters: np.ndarray)
         for block in T.blocks(batch["text"]):
             keys = _one_block(block, size, letters)
             text = (keys >> np.uint64(52)).astype(np.int64)
-            columns = [batch[c].slice(block.first, len(block)).to_numpy()[text] for c in ("node", "component")]
+            columns = [batch[c].slice(block.first, len(block)).to_numpy()[text] for c in ("node", "component", "text_key")]
             columns += [np.bincount(text, minlength=len(block))[text], (keys & np.uint64(2**52 - 1)).view(np.int64)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["node", "component", "size", "shingle"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["node", "component", "text_key", "size", "shingle"])
 
 
 def sketch(keys: np.ndarray, n: int) -> np.ndarray:

@@ -64,6 +64,14 @@ def test_empty_table_and_rows_without_id(spark):
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in got) == [(0, None, True), (1, 1, True), (1, 1, True), (2, 1, False)]
 
 
+def test_rows_with_one_id_and_several_texts_link_by_each(spark):
+    """Invented texts; two documents are each like another text of the first one."""
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(1, one), (1, two), (2, one + " more"), (3, two + " more"), (4, "c d e f")]
+    got = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_sketches_estimate_similarity():
     rng = random.Random(5)
     words = ["w%d" % rng.randrange(10**6) for _ in range(4000)]
