@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from faunaflow.functions.geometry import close_ring, lambert93_to_lonlat, touched_cells
 from faunaflow.operators.sightings import is_pending
-from faunaflow.operators.tables import small
 
 # The Arrow UDFs below ship with their code, so workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -89,7 +88,7 @@ def fill_altitudes(stg: DataFrame, terrain: DataFrame) -> DataFrame:
         "altitude_min": F.coalesce(F.col("altitude_min"), F.col("_ff_amin")),
         "altitude_max": F.coalesce(F.col("altitude_max"), F.col("_ff_amax")),
     }
-    # Points: the cell comes from the vertex itself; one broadcast lookup, no shuffle.
+    # Points: the cell comes from the vertex itself; one lookup, without a shuffle while the grid is small.
     points = stg.filter(need & is_point)
     v = F.element_at(F.element_at(F.element_at(F.col("geom_local.parts"), 1), 1), 1)
     size = F.lit(TERRAIN_CELL_SIZE)
@@ -99,8 +98,6 @@ def fill_altitudes(stg: DataFrame, terrain: DataFrame) -> DataFrame:
     cells = terrain.groupBy("cell_x", "cell_y").agg(
         F.min("altitude").alias("_ff_amin"), F.max("altitude").alias("_ff_amax")
     )
-    if small(terrain) is not terrain:
-        cells = F.broadcast(cells)  # at most one row per terrain row, and the terrain passed its size check
     point_filled = keyed.join(
         cells, (keyed["_ff_cx"] == cells["cell_x"]) & (keyed["_ff_cy"] == cells["cell_y"]), "left"
     ).withColumns(fill)

@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.operators.tables import small
 from faunaflow.operators.vocabulary import apply_defaults
 from faunaflow.sources.schemas import VOCABULARY_COLUMNS, VOCABULARY_TYPES
 
@@ -49,10 +48,9 @@ def _v(cond: Column, rule: str, column: str, value: Column | None, severity: str
 
 
 def _keys(df: DataFrame, key: str, extra: list[Column] | None = None) -> DataFrame:
-    """Distinct non-NULL keys of a referenced table, broadcast when their count is within the bound."""
+    """Distinct non-NULL keys of a referenced table."""
     keys = df.select(F.col(key).alias("_ff_key"), *(extra or [])).filter(F.col("_ff_key").isNotNull())
-    keys = keys.dropDuplicates(["_ff_key"])
-    return small(keys)
+    return keys.dropDuplicates(["_ff_key"])
 
 
 def with_reference_lookups(stg: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:

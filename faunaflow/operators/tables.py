@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from faunaflow.session import shuffle_partitions, work_root
 
-# Dimension tables at most this many rows are broadcast; larger ones are joined
-# by shuffle.  The bound is checked on the data, not assumed.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -27,22 +23,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
-
-    The count stops at ``max_rows + 1`` rows, so the check stays cheap on a large
-    table, and a table past the bound is left to a shuffle join.  The outcome is
-    remembered per plan (by its semantic hash) for the life of the process.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
-
-
 def max_id(df: DataFrame, col: str) -> int:
     """Largest value of ``col`` (0 for an empty table or all NULLs)."""
     return max_ids(df, [col])[col]
@@ -99,11 +79,6 @@ def assign_ids(
     return out.drop("_ff_part", "_ff_pos", "_ff_off")
 
 
-def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """``INSERT ... SELECT`` into a subset of the target's columns; missing columns are NULL."""
-    return target.unionByName(rows, allowMissingColumns=True).select(*target.columns)
-
-
 def append_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``rows`` whose key is not already in ``target`` (``ON CONFLICT DO NOTHING``).
 
@@ -117,34 +92,3 @@ def update_where(df: DataFrame, cond: Column, sets: Mapping[str, Column]) -> Dat
     """``UPDATE ... SET ... WHERE cond``: right-hand sides see the old values; a NULL cond changes nothing."""
     hit = F.coalesce(cond, F.lit(False))
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in sets.items()})
-
-
-def update_from(
-    df: DataFrame,
-    src: DataFrame,
-    on: Sequence[str],
-    sets: Mapping[str, str],
-    where: Column | None = None,
-    pick: str | None = None,
-) -> DataFrame:
-    """``UPDATE df SET c = src.v FROM src WHERE df.on = src.on [AND where]``.
-
-    ``src`` is reduced to one row per key first (the row with the lowest ``pick``),
-    so the row count never changes; unmatched rows keep their values.  ``sets``
-    maps a target column to a ``src`` column; ``where`` is evaluated on ``df``.
-    """
-    keys = list(on)
-    value_cols = sorted(set(sets.values()))
-    if pick is not None:
-        chosen = src.groupBy(*keys).agg(
-            *[F.min_by(F.col(v), F.col(pick)).alias(f"_ff_set_{v}") for v in value_cols]
-        )
-    else:
-        chosen = src.groupBy(*keys).agg(*[F.min(F.col(v)).alias(f"_ff_set_{v}") for v in value_cols])
-    chosen = chosen.withColumn("_ff_hit", F.lit(True))
-    joined = df.join(chosen, keys, "left")
-    hit = F.col("_ff_hit").eqNullSafe(True)
-    if where is not None:
-        hit = hit & F.coalesce(where, F.lit(False))
-    out = joined.withColumns({c: F.when(hit, F.col(f"_ff_set_{v}")).otherwise(F.col(c)) for c, v in sets.items()})
-    return out.select(*df.columns)

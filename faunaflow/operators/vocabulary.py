@@ -1,8 +1,8 @@
 """Controlled-vocabulary operators: defaults, code lookups, scope and maintenance.
 
-The vocabulary (``terms``) is a small dimension.  Per-type lookups are turned
-into one row of columns (or one map) and joined to the staging rows by a
-broadcast, so the sighting table is scanned once and never shuffled.
+Per-type lookups are turned into one row of columns and joined to the staging
+rows by a broadcast.  Changes of single terms are hash joins on the term id, which
+need no shuffle of the staging rows while the changed terms are few.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunaflow.functions.text import dlist
-from faunaflow.operators.tables import BROADCAST_ROW_LIMIT
 from faunaflow.sources.schemas import VOCABULARY_COLUMNS, VOCABULARY_TYPES
 
 # Term lookups fixed by the transect load: (type mnemonic, code within the type).
@@ -28,19 +27,15 @@ TRANSECT_TERM_CODES: list[tuple[str, str]] = [
 ]
 
 
-def _bounded(df: DataFrame, what: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Fail early when a table that is folded into one broadcast row is not small."""
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it cannot be folded into one row")
-    return df
+def default_terms(terms: DataFrame) -> DataFrame:
+    """Type and id of the terms marked as default."""
+    return terms.filter(F.col("is_default").eqNullSafe(True)).select("type_mnemonique", "id_nomenclature")
 
 
 def default_terms_row(terms: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """One row with a column per vocabulary type holding its default term id (NULL if none)."""
     types = list(types or dict.fromkeys(VOCABULARY_TYPES.values()))
-    defaults = terms.filter(F.col("is_default").eqNullSafe(True)).select("type_mnemonique", "id_nomenclature")
-    defaults = _bounded(defaults, "default terms")
-    return defaults.groupBy().pivot("type_mnemonique", types).agg(F.min("id_nomenclature"))
+    return default_terms(terms).groupBy().pivot("type_mnemonique", types).agg(F.min("id_nomenclature"))
 
 
 def apply_defaults(stg: DataFrame, terms: DataFrame) -> DataFrame:
@@ -108,25 +103,19 @@ def active_vocabulary(terms: DataFrame, term_scope: DataFrame) -> DataFrame:
     )
 
 
-def id_map_row(mapping: DataFrame, old: str = "old_id", new: str = "new_id") -> DataFrame:
-    """Fold a small (old, new) id table into one row holding a map column ``m``."""
-    mapping = _bounded(mapping.select(old, new), "id mapping")
-    return mapping.groupBy().agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(old), F.col(new)))).alias("m")
-    )
-
-
 def cascade_key_update(stg: DataFrame, mapping: DataFrame, columns: Sequence[str] = VOCABULARY_COLUMNS) -> DataFrame:
     """``ON UPDATE CASCADE``: renumbered parent ids are carried into the child columns.
 
     ``mapping`` holds (old_id, new_id); it is applied once, not transitively, and
     values it does not know, and NULLs, stay.
     """
-    row = F.broadcast(id_map_row(mapping.dropDuplicates(["old_id"])))
-    joined = stg.crossJoin(row)
-    sets = {c: F.when(F.map_contains_key("m", F.col(c)), F.element_at("m", F.col(c))).otherwise(F.col(c))
-            for c in columns}
-    return joined.withColumns(sets).select(*stg.columns)
+    renumbered = mapping.dropDuplicates(["old_id"])
+    out = stg
+    for c in columns:
+        ids = renumbered.select(F.col("old_id").alias("_ff_old"), F.col("new_id").alias("_ff_new"))
+        value = F.when(F.col("_ff_old").isNotNull(), F.col("_ff_new")).otherwise(F.col(c))
+        out = out.join(ids, F.col(c) == F.col("_ff_old"), "left").withColumn(c, value).drop("_ff_old", "_ff_new")
+    return out.select(*stg.columns)
 
 
 def renumber_terms(terms: DataFrame, shift: int = 1_000_000) -> DataFrame:
@@ -141,21 +130,12 @@ def delete_set_default(stg: DataFrame, terms: DataFrame, deleted: DataFrame) ->
     itself is deleted the value becomes NULL.  Other values stay.
     """
     types = list(dict.fromkeys(VOCABULARY_TYPES.values()))
-    gone = _bounded(deleted.select("id_nomenclature").distinct(), "deleted terms")
-    gone_row = gone.groupBy().agg(F.collect_set("id_nomenclature").alias("_ff_gone"))
-    defaults = default_terms_row(terms, types)
-    row = defaults.crossJoin(gone_row).select(
-        "_ff_gone",
-        *[
-            F.when(~F.coalesce(F.array_contains("_ff_gone", F.col(t)), F.lit(False)), F.col(t)).alias(f"_ff_def_{t}")
-            for t in types
-        ],
-    )
-    joined = stg.crossJoin(F.broadcast(row))
-    sets = {
-        c: F.when(F.coalesce(F.array_contains("_ff_gone", F.col(c)), F.lit(False)), F.col(f"_ff_def_{t}")).otherwise(
-            F.col(c)
-        )
-        for c, t in VOCABULARY_TYPES.items()
-    }
-    return joined.withColumns(sets).select(*stg.columns)
+    gone = deleted.select(F.col("id_nomenclature").alias("_ff_gone")).distinct()
+    first = default_terms(terms).groupBy("type_mnemonique").agg(F.min("id_nomenclature").alias("id_nomenclature"))
+    left = first.join(gone, F.col("id_nomenclature") == F.col("_ff_gone"), "left_anti")
+    row = left.groupBy().pivot("type_mnemonique", types).agg(F.min("id_nomenclature"))
+    out = stg.crossJoin(F.broadcast(row.select(*[F.col(t).alias(f"_ff_def_{t}") for t in types])))
+    for c, t in VOCABULARY_TYPES.items():
+        value = F.when(F.col("_ff_gone").isNotNull(), F.col(f"_ff_def_{t}")).otherwise(F.col(c))
+        out = out.join(gone, F.col(c) == F.col("_ff_gone"), "left").withColumn(c, value).drop("_ff_gone")
+    return out.select(*stg.columns)

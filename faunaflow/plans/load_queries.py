@@ -57,7 +57,7 @@ def site_inventory_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, new_run_dir(spark, "site-inventory-load"))
     filled = run.work(
         "with_site_geometry",
-        lambda: fill_geometry_from_site(t.sighting_staging, t.small("dataset_areas"), t.small("areas")),
+        lambda: fill_geometry_from_site(t.sighting_staging, t.dataset_areas, t.areas),
     )
     areas = filled.select("fid", "id_area")
     load = import_sightings(spark, filled.drop("id_area"), SightingDims.from_tables(t), run, FIRST_RUN_DATE)
@@ -70,8 +70,8 @@ def site_geometries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     filled = fill_geometry_from_site(
         t.sighting_staging.select("fid", "import_valid", "date_import", "id_dataset", "geom_local"),
-        t.small("dataset_areas"),
-        t.small("areas"),
+        t.dataset_areas,
+        t.areas,
     )
     pending = S.pending_rows(t.sighting_staging.select("fid", "import_valid", "date_import", "geom_local")).filter(
         F.col("geom_local").isNull()

@@ -112,7 +112,7 @@ def blocked_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def taxa_by_cited_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxon ids found from the cited name of rows that lack one, with a match status."""
     t = Tables(spark, tables_dir)
-    return lookups.resolve_taxon_by_name(t.sighting_staging.select("fid", "cd_nom", "nom_cite"), t.small("taxa"))
+    return lookups.resolve_taxon_by_name(t.sighting_staging.select("fid", "cd_nom", "nom_cite"), t.taxa)
 
 
 def survey_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

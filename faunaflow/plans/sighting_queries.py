@@ -55,14 +55,14 @@ def terrain_altitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     stg = S.fill_point_altitude(t.sighting_staging.select("fid", "import_valid", "date_import", "geom_local",
                                                           "altitude_min", "altitude_max"))
-    return geo.fill_altitudes(stg, t.small("terrain")).select("fid", "altitude_min", "altitude_max")
+    return geo.fill_altitudes(stg, t.terrain).select("fid", "altitude_min", "altitude_max")
 
 
 def altitude_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending rows whose altitude bounds end in the wrong order after the fills."""
     t = Tables(spark, tables_dir)
     stg = S.fill_point_altitude(t.sighting_staging)
-    filled = geo.fill_altitudes(stg, t.small("terrain"))
+    filled = geo.fill_altitudes(stg, t.terrain)
     return S.pending_rows(filled).filter(geo.altitude_out_of_order()).select("fid", "altitude_min", "altitude_max")
 
 
@@ -83,16 +83,16 @@ def pending_observer_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     rows = S.pending_rows(S.default_observers(t.sighting_staging.select(
         "fid", "import_valid", "date_import", "observers", "id_digitiser")))
-    return S.observer_labels(rows, t.small("persons")).select("fid", "observers_label")
+    return S.observer_labels(rows, t.persons).select("fid", "observers_label")
 
 
 def survey_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending rows without an event grouped into survey events, numbered from 1, with their fids."""
     t = Tables(spark, tables_dir)
-    stg = prepare_sightings(t.sighting_staging, t.small("terms"), t.small("terrain"))
+    stg = prepare_sightings(t.sighting_staging, t.terms, t.terrain)
     # The prepared rows feed both the grouping and the linking; materialise them once.
     rows = checkpoint(S.pending_rows(stg).filter(F.col("id_releve").isNull()).select("fid", *S.EVENT_INPUT))
-    events, members = S.build_events(rows, t.small("persons"), start=1)
+    events, members = S.build_events(rows, t.persons, start=1)
     return events.join(S.fid_lists(members, "id_releve"), "id_releve")
 
 
@@ -105,7 +105,7 @@ def event_observers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _linked_pending(t: Tables) -> DataFrame:
-    stg = apply_defaults(t.sighting_staging, t.small("terms"))
+    stg = apply_defaults(t.sighting_staging, t.terms)
     return S.pending_rows(stg)
 
 
@@ -114,7 +114,7 @@ def occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     rows = _linked_pending(t).filter(F.col("id_releve").isNotNull() & F.col("id_occurrence").isNull())
     start = max_id(t.sighting_staging, "id_occurrence") + 1
-    return S.build_occurrences(rows, t.small("taxa"), start)
+    return S.build_occurrences(rows, t.taxa, start)
 
 
 def grouped_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def grouped_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     rows = _linked_pending(t).filter(F.col("id_releve").isNotNull() & F.col("id_occurrence").isNull())
     start = max_id(t.sighting_staging, "id_occurrence") + 1
-    occ, members = S.build_grouped_occurrences(rows, t.small("taxa"), start)
+    occ, members = S.build_grouped_occurrences(rows, t.taxa, start)
     return occ.join(S.fid_lists(members, "id_occurrence"), "id_occurrence")
 
 

@@ -70,12 +70,12 @@ class SightingDims:
     @classmethod
     def from_tables(cls, t: Tables) -> "SightingDims":
         return cls(
-            terms=t.small("terms"),
-            persons=t.small("persons"),
-            taxa=t.small("taxa"),
-            habitats=t.small("habitats"),
-            datasets=t.small("datasets"),
-            terrain=t.small("terrain"),
+            terms=t.terms,
+            persons=t.persons,
+            taxa=t.taxa,
+            habitats=t.habitats,
+            datasets=t.datasets,
+            terrain=t.terrain,
         )
 
     def as_map(self) -> dict[str, DataFrame]:

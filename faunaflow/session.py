@@ -35,6 +35,8 @@ def work_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rsplit("/", 1)[0]
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="faunaflow-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

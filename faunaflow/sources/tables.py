@@ -39,12 +39,3 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
         return self._cache[name]
-
-    def small(self, name: str) -> DataFrame:
-        """The table with a broadcast hint when its size check passes; checked once per table."""
-        from faunaflow.operators.tables import small
-
-        key = f"small:{name}"
-        if key not in self._cache:
-            self._cache[key] = small(getattr(self, name))
-        return self._cache[key]

@@ -14,7 +14,7 @@ from faunaflow.operators import surveys as V
 from faunaflow.operators.tables import assign_ids
 from faunaflow.session import new_run_dir
 from faunaflow.sources.schemas import SURVEY_STAGING
-from faunaflow.sources.staging import load_survey_staging
+from faunaflow.sources.staging import load_sighting_staging, load_survey_staging, write_load
 from tests import builders as B
 
 
@@ -85,6 +85,22 @@ def test_survey_file_round_trip(spark, small_dir, tmp_path):
     assert accepted.filter(F.col("fid") == rows[0]["fid"]).count() == 2
 
 
+def test_broken_lines_and_nested_values_are_rejected(spark, tmp_path):
+    """Lines made up for the test: a truncated one, a bad number inside a geometry, good ones and one of NULLs."""
+    shape = {"gtype": "Point", "srid": 2154, "parts": [[[{"x": 1.5, "y": 2.0}]]]}
+    lines = [json.dumps({"fid": 1, "geom_local": shape}), json.dumps({"fid": 2, "geom_local": {**shape, "srid": "abc"}}), '{"fid": 3, "geom_lo', json.dumps({"fid": 4, "geom_local": None})]
+    lines.append(json.dumps({"fid": 5, "geom_local": {**shape, "parts": [[[{"x": "west", "y": 2.0}]]]}}))
+    (tmp_path / "rows.jsonl").write_text("\n".join(lines))
+    for load in (load_sighting_staging, load_survey_staging):
+        nested = "geom_local" in load(spark, str(tmp_path / "rows.jsonl"))[0].columns
+        out = str(tmp_path / load.__name__)
+        accepted = write_load(load(spark, str(tmp_path / "rows.jsonl")), out)
+        rejects = {(r.fid, r.column_name) for r in spark.read.parquet(f"{out}/rejects").collect()}
+        assert sorted(r.fid for r in accepted.collect()) == ([1, 4] if nested else [1, 2, 4, 5])
+        assert {c for f, c in rejects if f in (2, 5)} == ({"geom_local"} if nested else set())
+        assert spark.read.parquet(f"{out}/rejects").filter("column_name IS NULL").first().raw_text == lines[2]
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5), st.booleans()), min_size=1, max_size=60), st.integers(1, 7))
 def test_ids_do_not_depend_on_partitioning(spark, items, parts):
