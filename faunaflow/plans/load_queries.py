@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.operators import quality
 from faunaflow.operators import sightings as S
-from faunaflow.operators.lookups import fill_geometry_from_site
+from faunaflow.operators.lookups import backfill_ids_from_comment, fill_geometry_from_site
 from faunaflow.operators.vocabulary import apply_defaults
 from faunaflow.plans.runs import Run, RunStopped
 from faunaflow.plans.sightings import (
@@ -32,6 +32,12 @@ SECOND_RUN_DATE = dt.date(2025, 2, 1)
 THIRD_RUN_DATE = dt.date(2025, 3, 1)
 FIRST_RUN_EDITED_BEFORE = dt.date(2024, 1, 1)
 
+# Per staging table, the module whose saved records its rows became, and the column of their ids.
+RECORDS_OF_STAGING = {
+    "sighting_staging": ("sightings", "id_occurrence"),
+    "survey_staging": ("sterf", "id_observation"),
+}
+
 
 def _row_ids(load: SightingLoad) -> DataFrame:
     """Per staging row after a load: fid, id_releve, id_occurrence, id_counting, date_import."""
@@ -139,6 +145,27 @@ def resumed_load(spark: SparkSession, tables_dir: str, stop_after: str = "with_o
     return _row_ids(load)
 
 
+def ids_from_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrence and observation ids recovered through the staging ids parked in the comments of saved records.
+
+    One row per row of both staging tables: ``staging_table``, ``fid``, ``id_record``
+    (held before or recovered, else NULL) and the cleaned ``comment`` of that record.
+    Records that no staging row points to follow with a NULL fid, their comments cleaned as well.
+    """
+    t = Tables(spark, tables_dir)
+    parts = []
+    for table, (module, id_col) in RECORDS_OF_STAGING.items():
+        records = t.saved_records.filter(F.col("module_code") == module).select(F.col("id_record").alias(id_col), "comment")
+        rows, cleaned = backfill_ids_from_comment(getattr(t, table).select("fid", id_col), records, "comment", id_col)
+        # Rows without an id match no record; a key of their own keeps them from meeting in one task.
+        rows = rows.select("fid", F.col(id_col).alias("held"), F.coalesce(F.col(id_col), -F.col("fid")).alias("key"))
+        joined = rows.join(cleaned.withColumn("key", F.col(id_col)), "key", "full")
+        parts.append(joined.select(
+            F.lit(table).alias("staging_table"), "fid", F.coalesce("held", id_col).alias("id_record"), "comment"
+        ))
+    return parts[0].unionByName(parts[1])
+
+
 def observation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One flat row per counting made by the 2025-01-01 load, with its occurrence and event.
 
@@ -275,3 +302,20 @@ SELECT s.fid,
             THEN true ELSE s.import_valid END AS import_valid
 FROM sighting_staging s
 """
+
+
+def _parked_sql(table: str, module: str, id_col: str) -> str:
+    tag = r"\[import:([0-9]*)\]"
+    return f"""
+SELECT '{table}' AS staging_table, s.fid, coalesce(s.id, r.id_record) AS id_record, r.comment
+FROM (SELECT fid, coalesce({id_col}, (
+          SELECT min(id_record) FROM saved_records
+          WHERE module_code = '{module}' AND try_cast(regexp_extract(comment, '{tag}', 1) AS BIGINT) = fid)) AS id
+      FROM {table}) s
+FULL JOIN (SELECT id_record, CASE WHEN regexp_matches(comment, '{tag}')
+                  THEN nullif(trim(regexp_replace(comment, '\\s*{tag}', '', 'g')), '') ELSE comment END AS comment
+           FROM saved_records WHERE module_code = '{module}') r ON r.id_record = s.id
+"""
+
+
+IDS_FROM_COMMENTS_SQL = "UNION ALL".join(_parked_sql(t, *v) for t, v in RECORDS_OF_STAGING.items())

@@ -17,6 +17,7 @@ TABLE_NAMES = (
     "areas",
     "dataset_areas",
     "terrain",
+    "saved_records",
 )
 
 

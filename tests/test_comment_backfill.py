@@ -7,16 +7,36 @@ import os
 from pyspark.sql import functions as F
 
 from faunaflow.operators import surveys as V
+from faunaflow.operators.lookups import backfill_ids_from_comment, park_import_id
 from faunaflow.operators.tables import max_id
-from faunaflow.plans.survey_queries import observation_ids_from_comments
+from faunaflow.plans.load_queries import ids_from_comments
 
 
 def test_round_trip(spark, mid_dir):
-    got = observation_ids_from_comments(spark, mid_dir)
     stg = spark.read.parquet(os.path.join(mid_dir, "survey_staging.parquet"))
-    built = V.build_observations(stg, max_id(stg, "id_observation") + 1).select(
-        "fid", F.col("id_observation").alias("want_id"), F.col("comments").alias("want_comment"))
-    j = got.join(built, "fid", "full")
+    built = V.build_observations(stg, max_id(stg, "id_observation") + 1).select("fid", "id_observation", "comments")
+    parked = built.select("id_observation", park_import_id(F.col("comments"), F.col("fid")).alias("comments"))
+    filled, cleaned = backfill_ids_from_comment(V.new_rows(stg).select("fid", "id_observation"), parked, "comments", "id_observation")
+    got = filled.join(cleaned, "id_observation", "left")
+    want = built.select("fid", F.col("id_observation").alias("want_id"), F.col("comments").alias("want_comment"))
+    j = got.join(want, "fid", "full")
     assert j.count() == built.count() == got.count()
     assert j.filter(~F.col("id_observation").eqNullSafe(F.col("want_id"))).count() == 0
     assert j.filter(~F.col("comments").eqNullSafe(F.col("want_comment"))).count() == 0
+
+
+def test_both_staging_tables_take_ids_from_saved_records(spark, tmp_path):
+    """Made-up records: saved twice, held already, pointing nowhere, never filled in, too long, untagged."""
+    for table, id_col in (("sighting_staging", "id_occurrence"), ("survey_staging", "id_observation")):
+        spark.createDataFrame([(1, None), (2, 70), (3, None)], f"fid long, {id_col} long").write.parquet(f"{tmp_path}/{table}.parquet")
+    records = [
+        (101, "sightings", "seen [import:1]"), (102, "sightings", "[import:1]"), (103, "sightings", "[import:2] twice"),
+        (104, "sightings", "gone [import:9]"), (105, "sightings", "empty [import:]"), (106, "sightings", " as typed "),
+        (107, "sightings", "[import:99999999999999999999]"), (201, "sterf", "[import:3] in flight"),
+    ]
+    spark.createDataFrame(records, "id_record long, module_code string, comment string").write.parquet(f"{tmp_path}/saved_records.parquet")
+    got = {tuple(r) for r in ids_from_comments(spark, str(tmp_path)).collect()}
+    sightings = {(1, 101, "seen"), (2, 70, None), (3, None, None), (None, 102, None), (None, 103, "twice"),
+                 (None, 104, "gone"), (None, 105, "empty"), (None, 106, " as typed "), (None, 107, None)}
+    surveys = {(1, None, None), (2, 70, None), (3, 201, "in flight")}
+    assert got == {("sighting_staging", *r) for r in sightings} | {("survey_staging", *r) for r in surveys}

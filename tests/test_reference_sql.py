@@ -25,6 +25,7 @@ CASES = [
     (G.wgs84_vertices, G.WGS84_VERTICES_SQL),
     (L.sighting_violations, L.SIGHTING_VIOLATIONS_SQL),
     (L.marked_sightings, L.MARKED_SIGHTINGS_SQL),
+    (L.ids_from_comments, L.IDS_FROM_COMMENTS_SQL),
     (R.survey_rule_violations, R.SURVEY_RULE_VIOLATIONS_SQL),
     (R.taxa_by_cited_name, R.TAXA_BY_CITED_NAME_SQL),
     (R.taxon_scope, R.TAXON_SCOPE_SQL),
