@@ -6,7 +6,8 @@ batch id.  Spark's checkpoint records which batches are complete.  If the
 query stops inside a batch, the restart replays that batch id; the run folder
 holds the steps already written, so nothing is created twice.  Later batches
 continue every id after those of earlier batches and reuse survey parents by
-natural key; sightings never join an event of an earlier batch.
+natural key; sightings never join an event of an earlier batch.  A batch that adds rows
+to a site or visit writes its whole complement again, which replaces the earlier one.
 
 Rows may arrive holding ids of an earlier load.  So that no new id can meet one
 of those in a later batch, new ids start after the largest id present in the
@@ -61,6 +62,20 @@ def _finished(runs: list[Run], step: str) -> DataFrame | None:
     return _union(frames)
 
 
+def survey_complements(spark: SparkSession, work_dir: str, level: str) -> DataFrame | None:
+    """The complements of all sites or visits (``level`` 'site' or 'visit'), each from the last batch that wrote it."""
+    frames = [
+        spark.read.parquet(p).withColumn("_ff_batch", F.lit(i))
+        for i, run in enumerate(_done_batches(spark, work_dir, "staging"))
+        if (p := run.finished(f"{level}_complements")) is not None
+    ]
+    if not frames:
+        return None
+    columns = [c for c in frames[0].columns if c != "_ff_batch"]
+    last = _union(frames).groupBy(f"id_base_{level}").agg(F.max_by(F.struct(*columns), "_ff_batch").alias("_ff_last"))
+    return last.select("_ff_last.*")
+
+
 def sighting_intake(
     spark: SparkSession,
     source: str,
