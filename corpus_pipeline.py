@@ -36,13 +36,13 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out at random, so that small sources weigh more, in random order."""
-    return mix_sources(docs, tempered_weights(docs, 0.7), epochs=1.0).select(*docs.columns)
+    """Documents repeated or left out at random, so that small sources weigh more, in random order and with their ``copy``."""
+    return mix_sources(docs, tempered_weights(docs, 0.7), epochs=1.0)
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All rows with their shard of 16 and their place in it."""
-    return shard(docs, shards=16)
+    """All rows with their shard of 16 and their place in it, the copies of a document scattered."""
+    return shard(docs, shards=16, scatter_by=("text", "copy")).drop("copy")
 
 
 STAGES = [

@@ -1,7 +1,7 @@
 """Deal a corpus into shards of equal bytes by a histogram sort, in DataFrame operations only.
 
-Rows are ordered by a hash of their text, then by doc_id, which scatters sources over all shards and keeps equal
-texts together. The cuts between shards are found before any text moves: each round counts the exact bytes below a
+Rows are ordered by a hash of their text, or of other columns, then by doc_id, which scatters sources over all shards
+and keeps rows of equal hash together. The cuts between shards are found before any text moves: each round counts the exact bytes below a
 set of candidate keys over all partitions, and places the next candidates where a cut must lie. One exchange then
 sends every row to its place.
 """
@@ -9,6 +9,7 @@ sends every row to its place.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,17 +33,18 @@ class Cut:
     inside: int = 0
 
 
-def shard(docs: DataFrame, shards: int = 16, tolerance: float = 0.001) -> DataFrame:
+def shard(docs: DataFrame, shards: int = 16, tolerance: float = 0.001, scatter_by: Sequence[str] = ("text",)) -> DataFrame:
     """All rows and columns of ``docs`` (doc_id long, text), with ``shard`` (from 0) and ``slot`` (gapless from 0 in each).
 
     A row weighs the UTF-8 bytes of its text plus one; null texts weigh one. Shards differ by the given share of
-    their size at most, or by one row where rows are larger than that. Equal texts share a shard unless a cut within
-    tolerance has to divide them. Rows equal in text and doc_id can't be told apart and stay together. Columns named
-    shard or slot are replaced. An empty table gives no rows.
+    their size at most, or by one row where rows are larger than that. Rows equal in ``scatter_by`` share a shard
+    unless a cut within tolerance has to divide them: equal texts by default; with a copy number added, copies are
+    scattered. Rows equal in these columns and doc_id can't be told apart and stay together. Columns named shard or
+    slot are replaced. An empty table gives no rows.
     """
     work = Workspace(docs.sparkSession, "shards")
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(text).alias("hash"), F.coalesce("doc_id", F.lit(_LEAST)).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(*(text if c == "text" else F.col(c) for c in scatter_by)).alias("hash"), F.coalesce("doc_id", F.lit(_LEAST)).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"))
     sizes = work.saved(keyed.select("hash", "id", "size"), "sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     tasks = max(1, math.ceil(total / shards / TASK_BYTES))

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from faunaflow.llm import sharding as S
 
 
@@ -37,6 +38,21 @@ def test_copies_are_divided_only_by_necessary_cuts(spark):
     assert sum(len(x) > 1 for x in homes.values()) <= 3
 
 
+def test_copies_of_the_mixed_corpus_are_scattered(spark):
+    """Invented texts; few large sources and a small one, whose documents are repeated often."""
+    rows = [(i, "text %d " % i * (400 if i < 100 else 1), "big" if i < 100 else "small") for i in range(110)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mixed_documents(spark, docs, "").localCheckpoint()
+    out = corpus_pipeline.sharded_documents(spark, mixed, "")
+    assert out.columns == ["doc_id", "text", "source", "shard", "slot"]
+    got, homes = out.collect(), defaultdict(list)
+    assert sorted(r.doc_id for r in got) == sorted(r.doc_id for r in mixed.collect())
+    for r in got:
+        homes[r.doc_id].append(r.shard)
+    often = [x for x in homes.values() if len(x) >= 8]
+    assert often and all(len(set(x)) > 3 for x in often)
+
+
 def test_odd_tables(spark):
     assert S.shard(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     rows = [(None, None), (None, "a"), (1, "a"), (1, "a"), (1, "a")]
