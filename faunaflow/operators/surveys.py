@@ -139,27 +139,32 @@ def match_transect_groups(stg: DataFrame, groups: DataFrame | None = None) -> Da
     Preference: an exact case-insensitive match, then the shortest code, then the
     lowest id; so 'G1' picks 'g1' over 'G10'.  ``groups`` holds (id_sites_group,
     code); by default they are the names of rows already linked to a group.
-    Both sides are deduplicated first; the substring test is a broadcast
-    nested-loop join over the distinct names only.
+    Each distinct code is expanded into its substrings, which keep their best group;
+    names then join on equality, so no name is compared with every code.
     """
     if groups is None:
         groups = stg.filter(F.col("id_sites_group").isNotNull()).select(
             "id_sites_group", group_name().alias("code")
         )
-    groups = groups.filter(F.col("code").isNotNull()).distinct()
+    groups = groups.filter(F.col("code").isNotNull()).distinct().withColumn("lowered", F.lower("code"))
     names = new_rows(stg).select(group_name().alias("sites_group_name")).filter(
         F.col("sites_group_name").isNotNull()
     ).distinct()
-    cand = names.join(
-        F.broadcast(groups), F.lower(groups["code"]).contains(F.lower(names["sites_group_name"]))
+    # One start past the end and the length 0 give the empty text, which every code contains.
+    starts = groups.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("lowered") + 1)))
+    lengths = F.sequence(F.lit(0), F.length("lowered") + 1 - F.col("start"))
+    parts = starts.withColumn("length", F.explode(lengths)).withColumn(
+        "part", F.col("lowered").substr(F.col("start"), F.col("length"))
     )
     rank = F.struct(
-        (F.lower("code") != F.lower("sites_group_name")).alias("inexact"),
+        (F.col("lowered") != F.col("part")).alias("inexact"),
         F.length("code").alias("len"),
         F.col("id_sites_group").alias("id"),
     )
-    best = cand.groupBy("sites_group_name").agg(F.min_by("id_sites_group", rank).alias("id_sites_group"))
-    return names.join(best, "sites_group_name", "left")
+    best = parts.groupBy("part").agg(F.min_by("id_sites_group", rank).alias("id_sites_group"))
+    return names.withColumn("part", F.lower("sites_group_name")).join(best, "part", "left").select(
+        "sites_group_name", "id_sites_group"
+    )
 
 
 def first_geometry_by_fid() -> Column:

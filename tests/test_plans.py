@@ -26,6 +26,10 @@ def test_no_cartesian_product_and_no_python(spark, small_dir, job):
     assert "EvalPython" not in text
 
 
+def test_transect_groups_are_not_compared_pair_by_pair(spark, small_dir):
+    assert "NestedLoop" not in plan(V.transect_group_matches(spark, small_dir))
+
+
 def test_python_only_for_ring_crossings(spark, small_dir):
     text = plan(G.invalid_geometries(spark, small_dir))
     assert "ArrowEvalPython" in text
