@@ -29,6 +29,12 @@ PRIMARY_KEYS = {
 DELETED_TAXON_RANK = "VAR"
 DELETED_HABITAT_TYPOLOGY = 7
 
+# Vocabulary columns that field sheets fill by label.
+SHEET_TERMS = {
+    "id_nomenclature_grp_typ": "grouping_label",
+    "id_nomenclature_tech_collect_campanule": "technique_label",
+}
+
 
 def taxon_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vocabulary term, the kingdoms and taxon groups it applies to."""
@@ -115,6 +121,18 @@ def taxa_by_cited_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.resolve_taxon_by_name(t.sighting_staging.select("fid", "cd_nom", "nom_cite"), t.taxa)
 
 
+def regional_taxa_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regional species list mapped to accepted national taxon ids, with names to complete flagged."""
+    t = Tables(spark, tables_dir)
+    return lookups.crosswalk_taxa(t.regional_taxa, t.taxa, "regional_name", "cd_nom")
+
+
+def sheet_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of field sheets with their dataset, observer and term ids filled from the labels."""
+    t = Tables(spark, tables_dir)
+    return lookups.lookup_sheet_fields(t.field_sheets, t.datasets, t.persons, t.terms, SHEET_TERMS)
+
+
 def survey_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the transect staging column rules."""
     return quality.survey_violations(Tables(spark, tables_dir).survey_staging)

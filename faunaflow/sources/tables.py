@@ -18,6 +18,8 @@ TABLE_NAMES = (
     "dataset_areas",
     "terrain",
     "saved_records",
+    "field_sheets",
+    "regional_taxa",
 )
 
 
