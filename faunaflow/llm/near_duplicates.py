@@ -93,7 +93,8 @@ def _linked(docs: DataFrame, nodes: DataFrame, work: Workspace, size: int, perce
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         pairs = work.saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
-            break
+            # The centers may be the same ones again; what they keep apart is left to the last round.
+            continue
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = work.saved(_confirmed(pairs, nodes, texts, size, percent, letters), "links")
         known = component.select(F.col("node").alias("a"), F.col("component").alias("b"))

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from faunaflow.llm import near_duplicates as N
 from faunaflow.llm import text as T
@@ -72,6 +73,15 @@ def test_rows_with_one_id_and_several_texts_link_by_each(spark):
     assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
 
 
+def test_like_texts_meet_though_a_third_one_is_always_the_center(spark):
+    """Invented words whose sketches agree so that document 1 is in each bucket of the other two, and like neither."""
+    ids = [r.id for r in spark.range(1, 50).orderBy(F.xxhash64("id", F.lit(1))).collect()]
+    b, c = ids[ids.index(1) + 1 :][:2]
+    rows = [(1, "p7279 q7279 one two"), (b, "p7279 q7279 three"), (c, "p7279 q7279 four")]
+    got = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 50).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, b: min(b, c), c: min(b, c)}
+
+
 def test_sketches_estimate_similarity():
     rng = random.Random(5)
     words = ["w%d" % rng.randrange(10**6) for _ in range(4000)]
