@@ -12,6 +12,7 @@ from faunaflow.llm.line_frequency import judge_documents
 from faunaflow.llm.mixing import mix_sources, tempered_weights
 from faunaflow.llm.near_duplicates import near_duplicates
 from faunaflow.llm.quality_classifier import quality_scores
+from faunaflow.llm.repeated_lines import repeated_lines_removed
 from faunaflow.llm.sharding import shard
 from faunaflow.llm.token_counts import token_counts
 from faunaflow.llm.token_files import token_file_digest, write_token_files
@@ -68,6 +69,13 @@ def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_words_left")
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because an earlier document holds them, and a checksum of what is left."""
+    left = repeated_lines_removed(read_table(spark, tables_dir, "documents"), least_chars=10)
+    text = F.coalesce("kept_text", F.lit(""))
+    return left.select("document.doc_id", "n_lines", "n_dropped", F.sha2(text.cast("binary"), 256).alias("kept_sha256"))
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document; a third of the labels is held out of training."""
     return _predicted(toxicity_scores(read_table(spark, tables_dir, "documents"), _training_labels(spark, tables_dir, "toxic")), THRESHOLD)

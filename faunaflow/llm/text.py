@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 BLOCK_BYTES = 2_000_000
@@ -114,6 +115,25 @@ def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return range_hashes(_BYTE_VALUES[data], starts, ends)
 
 
+def codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Numbers from 0 in order of appearance that are equal exactly where the byte ranges are.
+
+    Ranges are matched by hash and then compared byte by byte, so texts made to collide cost time, not correctness.
+    """
+    found, distinct = pd.factorize(byte_hashes(data, starts, ends))
+    first = np.empty(len(distinct), np.int64)
+    first[found[::-1]] = np.arange(len(found))[::-1]
+    size, like = ends - starts, starts[first[found]]
+    if np.array_equal(size, (ends - starts)[first[found]]):
+        before = np.cumsum(size) - size
+        within = np.arange(size.sum())
+        if np.array_equal(data[within + np.repeat(starts - before, size)], data[within + np.repeat(like - before, size)]):
+            return found
+    raw = data.tobytes()
+    known: dict[bytes, int] = {}
+    return np.array([known.setdefault(raw[a:b], len(known)) for a, b in zip(starts.tolist(), ends.tolist())], np.int64)
+
+
 def sequences(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first word and end of each run of ``size`` words; a shorter text that isn't empty is one run."""
     counts = np.diff(offsets)
