@@ -176,8 +176,8 @@ def interior_cells(rings: Column, size: float) -> Column:
 
 
 def touched_cells(geom: Column, size: float = 1000.0) -> Column:
-    """Distinct grid cells a geometry touches: its vertices, its segments and, for polygons, its inside."""
-    is_polygon = geom["gtype"] == F.lit("Polygon")
+    """Distinct grid cells a geometry touches: its vertices, its segments and, for polygons, the inside of each part."""
+    is_polygon = geom["gtype"].isin("Polygon", "MultiPolygon")
 
     def part_cells(part: Column) -> Column:
         lines = F.transform(part, lambda r: F.when(is_polygon, close_ring(r)).otherwise(r))

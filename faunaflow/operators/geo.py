@@ -73,8 +73,9 @@ def geometry_altitudes(geoms: DataFrame, terrain: DataFrame, geom: str = "geom_l
 def fill_altitudes(stg: DataFrame, terrain: DataFrame) -> DataFrame:
     """Pending rows with a geometry take each missing altitude bound from the terrain under it.
 
-    Supplied bounds are kept, even when the result has max < min.  Only the rows
-    that need a bound are joined; the others pass through unchanged.
+    Supplied bounds are kept, even when the result has max < min.  A point looks its cell
+    up in the terrain; lines and polygons are computed once per distinct shape and joined
+    on it.  Rows without a missing bound pass through.
     """
     need = (
         is_pending()
@@ -82,35 +83,29 @@ def fill_altitudes(stg: DataFrame, terrain: DataFrame) -> DataFrame:
         & (F.col("altitude_min").isNull() | F.col("altitude_max").isNull())
     )
     need = F.coalesce(need, F.lit(False))
-    single = F.size(F.flatten(F.flatten(F.col("geom_local.parts")))) == 1
-    is_point = F.coalesce((F.col("geom_local.gtype") == F.lit("Point")) & single, F.lit(False))
-    fill = {
-        "altitude_min": F.coalesce(F.col("altitude_min"), F.col("_ff_amin")),
-        "altitude_max": F.coalesce(F.col("altitude_max"), F.col("_ff_amax")),
-    }
-    # Points: the cell comes from the vertex itself; one lookup, without a shuffle while the grid is small.
-    points = stg.filter(need & is_point)
-    v = F.element_at(F.element_at(F.element_at(F.col("geom_local.parts"), 1), 1), 1)
+    g = F.col("geom_local")
+    is_point = F.coalesce((g["gtype"] == F.lit("Point")) & (F.size(F.flatten(F.flatten(g["parts"]))) == 1), F.lit(False))
+    v = F.element_at(F.element_at(F.element_at(g["parts"], 1), 1), 1)
     size = F.lit(TERRAIN_CELL_SIZE)
-    keyed = points.withColumns(
-        {"_ff_cx": F.floor(v["x"] / size).cast("int"), "_ff_cy": F.floor(v["y"] / size).cast("int")}
-    )
     cells = terrain.groupBy("cell_x", "cell_y").agg(
         F.min("altitude").alias("_ff_amin"), F.max("altitude").alias("_ff_amax")
+    ).withColumnsRenamed({"cell_x": "_ff_cx", "cell_y": "_ff_cy"})
+    fill = {
+        "altitude_min": F.coalesce("altitude_min", "_ff_amin"),
+        "altitude_max": F.coalesce("altitude_max", "_ff_amax"),
+    }
+    # Rows that need no lookup have a key of their own, so that they don't meet in one task.
+    rest = stg.filter(~need | is_point).withColumns(
+        {
+            "_ff_cx": F.when(need, F.floor(v["x"] / size).cast("int")),
+            "_ff_cy": F.when(need, F.floor(v["y"] / size).cast("int")).otherwise(F.hash("fid")),
+        }
     )
-    point_filled = keyed.join(
-        cells, (keyed["_ff_cx"] == cells["cell_x"]) & (keyed["_ff_cy"] == cells["cell_y"]), "left"
-    ).withColumns(fill)
-    # Lines and polygons: once per distinct shape, then joined back on the shape.
     shapes = stg.filter(need & ~is_point)
     alt = geometry_altitudes(shapes, terrain)
-    shape_filled = shapes.join(alt, shapes["geom_local"] == alt["_ff_g"], "left").withColumns(fill)
-    rest = stg.filter(~need)
-    return (
-        point_filled.select(*stg.columns)
-        .unionByName(shape_filled.select(*stg.columns))
-        .unionByName(rest)
-    )
+    shaped = shapes.join(alt, shapes["geom_local"] == alt["_ff_g"], "left").withColumns(fill)
+    looked_up = rest.join(cells, ["_ff_cx", "_ff_cy"], "left").withColumns(fill)
+    return looked_up.select(*stg.columns).unionByName(shaped.select(*stg.columns))
 
 
 def altitude_out_of_order() -> Column:

@@ -97,17 +97,16 @@ def split_date_time(df: DataFrame) -> DataFrame:
     """Add ``date_min_day``, ``date_max_day``, ``hour_min``, ``hour_max``.
 
     A missing end takes the start; midnight means the hour is unknown (NULL).
-    A row without a start gets NULL for all four.
+    A missing start leaves only its own day and hour unknown.
     """
     start = F.col("date_min")
     end = F.coalesce(F.col("date_max"), start)
-    known = start.isNotNull()
     return df.withColumns(
         {
             "date_min_day": F.to_date(start),
-            "date_max_day": F.when(known, F.to_date(end)),
+            "date_max_day": F.to_date(end),
             "hour_min": hour_or_unknown(start),
-            "hour_max": F.when(known, hour_or_unknown(end)),
+            "hour_max": hour_or_unknown(end),
         }
     )
 

@@ -106,6 +106,7 @@ def incremental_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
         merged(first.event_observers, second.event_observers),
         merged(first.occurrences, second.occurrences),
         merged(first.countings, second.countings),
+        second.quarantine,
     )
     third = import_sightings(spark, second.staging, dims, Run(spark, new_run_dir(spark, "incremental-3")),
                              THIRD_RUN_DATE, all_targets)
@@ -127,7 +128,7 @@ def incremental_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("fid", "run", "id_releve", "id_occurrence", "id_counting", "date_import")
 
 
-def resumed_load(spark: SparkSession, tables_dir: str, stop_after: str = "with_occurrence") -> DataFrame:
+def resumed_load(spark: SparkSession, tables_dir: str, stop_after: str = "occurrence_ids") -> DataFrame:
     """A sighting load stopped after one step and started again on the same run folder.
 
     The result equals one uninterrupted load: finished steps are read back, and
@@ -169,15 +170,16 @@ def ids_from_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def observation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One flat row per counting made by the 2025-01-01 load, with its occurrence and event.
 
-    Import lineage (fid lists) is stripped.  A counting of a row whose occurrence
-    or event came from an earlier, stopped run takes those attributes from its
-    staging row, so no counting is left out.
+    Import lineage (fid lists) is left out.  A counting whose occurrence or event came from
+    an earlier, stopped run is among them.
     """
     t = Tables(spark, tables_dir)
     dims = SightingDims.from_tables(t)
     run = Run(spark, new_run_dir(spark, "observation-summary"))
     load = import_sightings(spark, t.sighting_staging, dims, run, FIRST_RUN_DATE)
-    return flatten_observations(load, run, dims)
+    if load.rows is None:
+        return spark.createDataFrame([], FLAT_COLUMNS)
+    return flatten_observations(load.rows, dims)
 
 
 FLAT_COLUMNS = (
@@ -187,60 +189,21 @@ FLAT_COLUMNS = (
 )
 
 
-def flatten_observations(load: SightingLoad, run: Run, dims: SightingDims) -> DataFrame:
-    """Countings joined to their occurrence and event, lineage stripped; empty when the load made none."""
-    if load.countings is None:
-        return run.spark.createDataFrame([], FLAT_COLUMNS)
-    counted = run.work("counted", lambda: None)
-    rows = S.with_filled_taxon(counted, dims.taxa)
-    rows = S.observer_labels(rows, dims.persons)
-    rows = S.split_date_time(rows)
-    own = rows.select(
-        F.col("fid").alias("fid_import"),
-        "id_releve",
-        "cd_nom",
-        "nom_cite",
-        "id_dataset",
-        "id_digitiser",
-        F.coalesce("observers_txt", "observers_label").alias("_ff_obs"),
-        "date_min",
-        F.coalesce("date_max", "date_min").alias("_ff_dmax"),
-        "hour_min",
-        "hour_max",
-    )
-    ev = S.strip_lineage(load.events).select(
-        "id_releve",
-        F.col("id_dataset").alias("_e_ds"),
-        F.col("id_digitiser").alias("_e_dg"),
-        F.col("observers_txt").alias("_e_obs"),
-        F.col("date_min").alias("_e_dmin"),
-        F.col("date_max").alias("_e_dmax"),
-        F.col("hour_min").alias("_e_hmin"),
-        F.col("hour_max").alias("_e_hmax"),
-    ).withColumn("_e_hit", F.lit(True))
-    occ = S.strip_lineage(load.occurrences.withColumnRenamed("fid_import", "_o_fid")).select(
-        "id_occurrence", F.col("cd_nom").alias("_o_cd"), F.col("nom_cite").alias("_o_nom")
-    ).withColumn("_o_hit", F.lit(True))
-    c = S.strip_lineage(load.countings.join(own, "fid_import"))
-    c = c.join(occ, "id_occurrence", "left").join(ev, "id_releve", "left")
-    e, o = F.col("_e_hit").isNotNull(), F.col("_o_hit").isNotNull()
-    return c.select(
-        "id_counting",
-        "id_occurrence",
-        "id_releve",
-        F.when(e, F.col("_e_ds")).otherwise(F.col("id_dataset")).alias("id_dataset"),
-        F.when(e, F.col("_e_dg")).otherwise(F.col("id_digitiser")).alias("id_digitiser"),
-        F.when(e, F.col("_e_obs")).otherwise(F.col("_ff_obs")).alias("observers_txt"),
-        F.when(e, F.col("_e_dmin")).otherwise(F.col("date_min")).alias("date_min"),
-        F.when(e, F.col("_e_dmax")).otherwise(F.col("_ff_dmax")).alias("date_max"),
-        F.when(e, F.col("_e_hmin")).otherwise(F.col("hour_min")).alias("hour_min"),
-        F.when(e, F.col("_e_hmax")).otherwise(F.col("hour_max")).alias("hour_max"),
-        F.when(o, F.col("_o_cd")).otherwise(F.col("cd_nom")).alias("cd_nom"),
-        F.when(o, F.col("_o_nom")).otherwise(F.col("nom_cite")).alias("nom_cite"),
-        "count_min",
-        "count_max",
-        "presence_label",
+def flatten_observations(rows: DataFrame, dims: SightingDims) -> DataFrame:
+    """One flat row per counting, without import lineage, from the loaded rows and their ids.
+
+    All rows of an event share its columns, and an occurrence has those of its row, so the
+    tables needn't be joined again.
+    """
+    out = S.split_date_time(S.observer_labels(S.with_filled_taxon(rows, dims.taxa), dims.persons))
+    out = out.withColumns(
+        {
+            "observers_txt": F.coalesce("observers_txt", "observers_label"),
+            "date_max": F.coalesce("date_max", "date_min"),
+            "presence_label": S.presence_label(),
+        }
     )
+    return out.select(*[c.split()[0] for c in FLAT_COLUMNS.split(", ")])
 
 
 def sighting_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,9 +201,9 @@ FROM sighting_staging
 DATES_HOURS_SQL = f"""
 SELECT fid,
        CAST(date_min AS DATE) AS date_min_day,
-       CASE WHEN date_min IS NULL THEN NULL ELSE CAST(coalesce(date_max, date_min) AS DATE) END AS date_max_day,
+       CAST(coalesce(date_max, date_min) AS DATE) AS date_max_day,
        {_hour_sql('date_min')} AS hour_min,
-       CASE WHEN date_min IS NULL THEN NULL ELSE {_hour_sql('coalesce(date_max, date_min)')} END AS hour_max
+       {_hour_sql('coalesce(date_max, date_min)')} AS hour_max
 FROM sighting_staging
 """
 

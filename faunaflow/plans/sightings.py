@@ -3,17 +3,17 @@
 Order of work (each level's output is written once and read back):
 
 1. defaults, the point-altitude copy, the terrain fill and default observers,
-   then every rule, in one pass over the staging table (``checked``);
-2. pending rows free of errors and with altitudes in order are taken; the
-   others are quarantined with their violations;
+   then every rule, in one pass over the pending rows (``checked``);
+2. rows free of errors and with altitudes in order are taken; the others are
+   quarantined with their violations;
 3. taken rows without an event are grouped into new events;
 4. event-observer pairs not yet in the bridge are appended;
 5. taken rows with an event and no occurrence get one each;
 6. every taken row holding an occurrence gets one counting;
 7. the new staging version: ids written back and loaded rows stamped.
 
-Rows carry their new ids forward from level to level instead of being joined
-back.  A run stopped between steps and started again reads the finished steps
+Events, occurrences and countings are numbered on ids alone, which then meet the
+whole rows once.  A run stopped between steps and started again reads the finished steps
 back, so it never creates an event, occurrence or counting twice; the run is
 complete only once its staging version is written.
 """
@@ -21,7 +21,7 @@ complete only once its staging version is written.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,12 +90,13 @@ class SightingDims:
 
 @dataclass
 class SightingTargets:
-    """Target tables of the sighting load; ``None`` means empty."""
+    """Target tables of the sighting load, and the rows it held back before; ``None`` means empty."""
 
     events: DataFrame | None = None
     event_observers: DataFrame | None = None
     occurrences: DataFrame | None = None
     countings: DataFrame | None = None
+    quarantine: DataFrame | None = None
 
 
 @dataclass
@@ -108,9 +109,14 @@ class SightingLoad:
     occurrences: DataFrame | None
     countings: DataFrame | None
     quarantine: DataFrame | None
-    links: DataFrame | None  # (fid, id_counting) of the countings made by this run
+    rows: DataFrame | None  # the loaded rows after defaults and fills, with their three ids
     idle: bool = False
 
+    @property
+    def links(self) -> DataFrame | None:
+        """(fid, id_counting) of the countings made by this run."""
+        return None if self.rows is None else self.rows.select("fid", "id_counting")
+
 
 def prepare_sightings(stg: DataFrame, dims: SightingDims) -> DataFrame:
     """Defaults, then the altitude fills in their required order, then default observers."""
@@ -124,6 +130,18 @@ def _top(df: DataFrame | None, col: str) -> int:
     return 0 if df is None else max_ids(df, [col])[col]
 
 
+def checked_sightings(pending: DataFrame, dims: SightingDims) -> DataFrame:
+    """Pending rows after defaults and fills, with ``_ff_taken``: whether the load can take them."""
+    out = quality.with_sighting_checks(prepare_sightings(pending, dims), dims.as_map(), report=False)
+    return out.withColumn("_ff_taken", ~F.col("has_error") & ~geo.altitude_out_of_order()).drop("has_error")
+
+
+def quarantined_sightings(checked: DataFrame, dims: SightingDims) -> DataFrame:
+    """The rows of ``checked_sightings`` that can't be taken, each with its errors."""
+    rows = quality.with_sighting_checks(checked.filter("NOT _ff_taken").drop("_ff_taken"), dims.as_map())
+    return rows.select("fid", F.filter("violations", lambda v: v["severity"] == quality.ERROR).alias("violations"))
+
+
 def import_sightings(
     spark: SparkSession,
     stg: DataFrame,
@@ -139,120 +157,102 @@ def import_sightings(
     or the existing targets; counting ids after the existing countings (from 1).
     ``floors`` raises those starting points (largest ids used elsewhere, as by
     earlier batches of a stream).
+
+    A run without a row to load or stamp is idle and leaves the staging table as it
+    is.  It writes its quarantine, unless ``targets.quarantine`` lists the same
+    errors already: then it writes nothing at all.
     """
     floors = floors or {}
     targets = targets or SightingTargets()
     cols = stg.columns
     day = F.lit(run_date).cast("date")
-
-    def checked() -> DataFrame:
-        prepared = prepare_sightings(stg.withColumn("_ff_given", F.struct(*cols)), dims)
-        out = quality.with_sighting_checks(prepared, dims.as_map(), report=False)
-        taken = S.is_pending() & ~F.col("has_error") & ~geo.altitude_out_of_order()
-        out = out.withColumn("_ff_taken", F.coalesce(taken, F.lit(False)))
-        # Rows that aren't taken go back as they were given.
-        return out.withColumn("_ff_given", F.when(~F.col("_ff_taken"), F.col("_ff_given")))
-
+    pending = S.pending_rows(stg)
     to_stamp = F.col("id_occurrence").isNotNull() & F.col("date_import").isNull()
-    work = stg.select("import_valid", "date_import", "id_occurrence").filter(S.is_pending() | to_stamp)
-    if work.limit(1).count() == 0:
-        return SightingLoad(stg, None, None, None, None, None, None, idle=True)
-    rows = run.work("checked", checked)
+    idle = SightingLoad(stg, None, None, None, None, targets.quarantine, None, idle=True)
+
+    stamps = stg.select("import_valid", "date_import", "id_occurrence").filter(to_stamp).limit(1).count() > 0
+    if not stamps and _settled(pending, dims, targets.quarantine):
+        return idle
+    rows = run.work("checked", lambda: checked_sightings(pending, dims))
     taken = rows.filter("_ff_taken")
+    quarantine = run.step("quarantine", lambda: quarantined_sightings(rows, dims))
+
+    def left_as_given() -> DataFrame:
+        held_back = pending.join(rows.filter("NOT _ff_taken").select("fid"), "fid", "left_semi")
+        return stg.filter(~S.is_pending()).unionByName(held_back.select(*cols))
+
     if taken.limit(1).count() == 0:
-        if rows.filter(to_stamp).limit(1).count() == 0:
-            return SightingLoad(stg, None, None, None, None, None, None, idle=True)
-        out = run.step("staging", lambda: S.stamp_imported(rows.select("_ff_given.*"), day))
-        return SightingLoad(out, None, None, None, None, None, None)
+        if not stamps:
+            return replace(idle, quarantine=quarantine)
+        out = run.step("staging", lambda: S.stamp_imported(stg, day))
+        return SightingLoad(out, None, None, None, None, quarantine, None)
 
     top = max_ids(stg, ["id_releve", "id_occurrence"])
     event_start = max(top["id_releve"], _top(targets.events, "id_releve"), floors.get("id_releve", 0)) + 1
     occ_start = max(top["id_occurrence"], _top(targets.occurrences, "id_occurrence"), floors.get("id_occurrence", 0)) + 1
     counting_start = max(_top(targets.countings, "id_counting"), floors.get("id_counting", 0)) + 1
 
-    quarantine = run.step(
-        "quarantine",
-        lambda: quality.with_sighting_checks(
-            S.pending_rows(rows).filter(~F.col("_ff_taken")).select(*cols), dims.as_map()
-        )
-        .select(
-            "fid",
-            F.when(
-                geo.altitude_out_of_order() & ~F.col("has_error"),
-                F.array(
-                    F.struct(
-                        F.lit("altitude_order").alias("rule"),
-                        F.lit("altitude_max").alias("column_name"),
-                        F.col("altitude_max").cast("string").alias("value"),
-                        F.lit(quality.ERROR).alias("severity"),
-                    )
-                ),
-            )
-            .otherwise(F.filter("violations", lambda v: v["severity"] == quality.ERROR))
-            .alias("violations"),
-        ),
-    )
-
-    fresh = S.observer_labels(taken.filter(F.col("id_releve").isNull()), dims.persons)
+    fresh = S.observer_labels(taken.filter(F.col("id_releve").isNull()).select("fid", *S.EVENT_INPUT), dims.persons)
     keys = run.work("event_keys", lambda: S.number_groups(fresh, S.EVENT_KEY, S.event_order(), "id_releve", event_start))
-    linked = S.link_groups(fresh, S.EVENT_KEY, keys, "id_releve", "id_releve_new")
-
-    def events() -> DataFrame:
-        lists = linked.groupBy(F.col("id_releve_new").alias("id_releve")).agg(
-            F.array_sort(F.collect_list("fid")).alias("fids_import")
-        )
-        table = S.event_table(keys).join(lists, "id_releve")
-        return table.select(*EVENT_COLUMNS, geo.to_wgs84(F.col("geom_local")).alias("geom_4326"), "fids_import")
-
-    new_events = run.step("events", events)
+    members = run.work("members", lambda: S.link_groups(fresh, S.EVENT_KEY, keys, "id_releve").select("fid", "id_releve"))
+    new_events = run.step(
+        "events",
+        lambda: S.event_table(keys)
+        .join(S.fid_lists(members, "id_releve"), "id_releve")
+        .select(*EVENT_COLUMNS, geo.to_wgs84(F.col("geom_local")).alias("geom_4326"), "fids_import"),
+    )
 
-    def with_event() -> DataFrame:
-        fresh_rows = linked.withColumn("id_releve", F.col("id_releve_new")).drop("id_releve_new", "observers_label")
-        return fresh_rows.unionByName(taken.filter(F.col("id_releve").isNotNull()))
+    # From here on only ids are numbered; they meet the whole rows once, in "numbered".
+    def occurrence_ids() -> DataFrame:
+        held = taken.filter(F.col("id_releve").isNotNull()).select("fid", "id_releve", "id_occurrence")
+        lacking = members.unionByName(held.filter(F.col("id_occurrence").isNull()).drop("id_occurrence"))
+        made = assign_ids(lacking, ["id_releve", "fid"], "id_occurrence", occ_start).withColumn("_ff_new", F.lit(True))
+        return made.unionByName(held.filter(F.col("id_occurrence").isNotNull()).withColumn("_ff_new", F.lit(False)))
 
-    evented = run.work("with_event", with_event)
+    occurrence_rows = run.work("occurrence_ids", occurrence_ids)
+    ids = run.work(
+        "counting_ids", lambda: assign_ids(occurrence_rows, ["id_occurrence", "fid"], "id_counting", counting_start)
+    )
+    numbered = run.work("numbered", lambda: taken.drop("id_releve", "id_occurrence", "_ff_taken").join(ids, "fid"))
 
     def bridge() -> DataFrame:
-        pairs = S.build_event_observers(evented)
+        pairs = S.build_event_observers(numbered)
         if targets.event_observers is None:
             return pairs
         return append_if_absent(targets.event_observers, pairs, ["id_releve", "id_role"])
 
     new_bridge = run.step("event_observers", bridge)
-
-    def with_occurrence() -> DataFrame:
-        fresh_occ = evented.filter(F.col("id_occurrence").isNull()).drop("id_occurrence")
-        return assign_ids(fresh_occ, ["id_releve", "fid"], "id_occurrence", occ_start)
-
-    occurred = run.work("with_occurrence", with_occurrence)
     new_occ = run.step(
         "occurrences",
-        lambda: S.with_filled_taxon(occurred, dims.taxa).select(
+        lambda: S.with_filled_taxon(numbered.filter("_ff_new"), dims.taxa).select(
             *S.OCCURRENCE_COLUMNS, F.col("fid").alias("fid_import")
         ),
     )
-
-    def counted() -> DataFrame:
-        held = evented.filter(F.col("id_occurrence").isNotNull())
-        fresh_occ = occurred.select(*held.columns)
-        return assign_ids(fresh_occ.unionByName(held), ["id_occurrence", "fid"], "id_counting", counting_start)
-
-    counted_rows = run.work("counted", counted)
     new_countings = run.step(
         "countings",
-        lambda: counted_rows.select(
+        lambda: numbered.select(
             *S.COUNTING_COLUMNS, S.presence_label().alias("presence_label"), F.col("fid").alias("fid_import")
         ),
     )
-
-    def staging() -> DataFrame:
-        untaken = rows.filter(~F.col("_ff_taken")).select("_ff_given.*")
-        loaded = counted_rows.select(*cols)
-        return S.stamp_imported(untaken.unionByName(loaded), day)
-
-    out = run.step("staging", staging)
-    links = counted_rows.select("fid", "id_counting")
-    return SightingLoad(out, new_events, new_bridge, new_occ, new_countings, quarantine, links)
+    out = run.step(
+        "staging", lambda: S.stamp_imported(left_as_given().unionByName(numbered.select(*cols)), day)
+    )
+    return SightingLoad(out, new_events, new_bridge, new_occ, new_countings, quarantine, numbered)
+
+
+def _settled(pending: DataFrame, dims: SightingDims, known: DataFrame | None) -> bool:
+    """Whether every pending row was quarantined before and still has the same errors; only such rows are checked here."""
+    new = pending.select("fid")
+    if known is not None:
+        new = new.join(known, "fid", "left_anti")
+    if new.limit(1).count():
+        return False
+    if known is None or pending.limit(1).count() == 0:
+        return True
+    rows = checked_sightings(pending, dims)
+    errors = quarantined_sightings(rows, dims)
+    unchanged = errors.join(known, ["fid", "violations"], "left_semi")
+    return pending.select("fid").join(unchanged, "fid", "left_anti").limit(1).count() == 0
 
 
 def merged(old: DataFrame | None, new: DataFrame | None) -> DataFrame | None:

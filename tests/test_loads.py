@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +12,10 @@ from faunaflow.operators.sightings import EVENT_KEY
 from faunaflow.plans import load_queries as L
 from faunaflow.plans import survey_queries as V
 from faunaflow.plans.runs import Run, RunStopped
-from faunaflow.plans.sightings import SightingDims, import_sightings
+from faunaflow.plans.sightings import SightingDims, SightingTargets, import_sightings
 from faunaflow.session import new_run_dir
 from faunaflow.sources.tables import Tables
-
-STEPS = ["checked", "quarantine", "event_keys", "events", "with_event", "event_observers", "with_occurrence",
-         "occurrences", "counted", "countings"]
+from tests import builders as B
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +63,33 @@ def test_second_run_is_idle(spark, full_load):
     assert again.idle
 
 
-@pytest.mark.parametrize("stop_after", ["checked", "events", "with_event", "occurrences", "countings"])
+def test_idle_run_writes_nothing(spark, full_load):
+    """Rows held back before stay held back; a row corrected since then is loaded."""
+    t, load = full_load
+    dims, held = SightingDims.from_tables(t), SightingTargets(quarantine=load.quarantine)
+    assert load.quarantine.count() > 0
+    run_dir = new_run_dir(spark, "test-idle")
+    assert import_sightings(spark, load.staging, dims, Run(spark, run_dir), dt.date(2025, 1, 2), held).idle
+    assert not os.path.exists(run_dir)
+    unstamped = load.staging.filter("date_import IS NULL").select("fid")
+    wrong = load.quarantine.filter("size(violations) = 1 AND violations[0].column_name = 'cd_nom'").join(unstamped, "fid").first().fid
+    taxon = t.taxa.first().cd_nom
+    corrected = load.staging.withColumn("cd_nom", F.when(F.col("fid") == wrong, taxon).otherwise(F.col("cd_nom")))
+    again = import_sightings(spark, corrected, dims, Run(spark, run_dir), dt.date(2025, 1, 2), held)
+    assert [r.fid for r in again.rows.collect()] == [wrong] and again.quarantine.filter(F.col("fid") == wrong).count() == 0
+
+
+def test_batch_of_bad_rows_is_quarantined(spark, tmp_path):
+    """Made-up rows, none of which can be loaded."""
+    dims = SightingDims(B.terms(spark), B.persons(spark), B.taxa(spark), B.habitats(spark), B.datasets(spark), B.terrain(spark))
+    rows = B.sighting_rows(spark, [{"fid": 1, "count_min": None}, {"fid": 2, "id_dataset": 77}, {"fid": 3, "altitude_max": 1}])
+    load = import_sightings(spark, rows, dims, Run(spark, str(tmp_path / "run")), dt.date(2025, 1, 1))
+    assert load.idle and load.staging.exceptAll(rows).count() == 0
+    found = {r.fid: [(v.rule, v.column_name) for v in r.violations] for r in load.quarantine.collect()}
+    assert found == {1: [("required", "count_min")], 2: [("foreign_key", "id_dataset")], 3: [("altitude_order", "altitude_max")]}
+
+
+@pytest.mark.parametrize("stop_after", ["checked", "events", "members", "numbered", "occurrences", "countings"])
 def test_stopped_run_resumes_to_the_same_result(spark, small_dir, full_load, stop_after):
     t, load = full_load
     dims = SightingDims.from_tables(t)
