@@ -144,20 +144,18 @@ def explode_violations(checked: DataFrame, key: str = "fid") -> DataFrame:
     return checked.select(key, F.explode("violations").alias("_ff_v")).select(key, "_ff_v.*")
 
 
-def survey_violations(stg: DataFrame) -> DataFrame:
-    """Violations of the transect staging rules: text lengths, geometry type and SRID."""
+def survey_errors() -> Column:
+    """The violations of a transect staging row: text lengths, geometry type and SRID."""
+    g = F.col("geom_local")
     checks = [_v(F.length(c) > MAX_TEXT_LENGTH, "length", c, F.col(c)) for c in SURVEY_TEXT_LIMITS]
-    checks.append(
-        _v(
-            F.col("geom_local").isNotNull() & (F.col("geom_local.gtype") != F.lit("LineString")),
-            "geometry_type",
-            "geom_local",
-            F.col("geom_local.gtype"),
-        )
-    )
-    checks.append(_v(F.col("geom_local.srid") != LAMBERT93_SRID, "srid", "geom_local", F.col("geom_local.srid")))
-    arr = F.filter(F.array(*checks), lambda v: v.isNotNull())
-    return stg.select("fid", F.explode(arr).alias("_ff_v")).select("fid", "_ff_v.rule", "_ff_v.column_name", "_ff_v.value")
+    checks.append(_v(g["gtype"] != "LineString", "geometry_type", "geom_local", g["gtype"]))
+    checks.append(_v(g["srid"] != LAMBERT93_SRID, "srid", "geom_local", g["srid"]))
+    return F.filter(F.array(*checks), lambda v: v.isNotNull())
+
+
+def survey_violations(stg: DataFrame) -> DataFrame:
+    """One row per violation of the transect staging rules."""
+    return stg.select("fid", F.explode(survey_errors()).alias("_ff_v")).select("fid", "_ff_v.rule", "_ff_v.column_name", "_ff_v.value")
 
 
 def check_unique(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.functions.text import dlist, person_match_key
 from faunaflow.functions.timefmt import seconds_time
-from faunaflow.operators.tables import assign_ids
+from faunaflow.operators.tables import assign_ids, join_on_values
 from faunaflow.operators.vocabulary import code_ids_row
 
 # Protocol constants of the transect load.
@@ -118,15 +118,13 @@ def build_site_complements(stg: DataFrame) -> DataFrame:
 
 
 def build_site_groups(stg: DataFrame, context: DataFrame, start: int, loaded: DataFrame | None = None) -> DataFrame:
-    """One new group per group name of new rows that no loaded row already holds.
+    """One new group per group name of new rows that no loaded row already holds; rows without a name share one.
 
     ``loaded`` are the rows whose groups count as held (default: ``stg`` itself).
     """
     held = (stg if loaded is None else loaded).filter(F.col("id_sites_group").isNotNull()).select(group_name().alias("sites_group_name"))
-    names = new_rows(stg).select(group_name().alias("sites_group_name")).filter(
-        F.col("sites_group_name").isNotNull()
-    ).distinct()
-    fresh = names.join(held.distinct(), "sites_group_name", "left_anti")
+    names = new_rows(stg).select(group_name().alias("sites_group_name")).distinct()
+    fresh = join_on_values(names, held.distinct(), ["sites_group_name"], "left_anti")
     numbered = assign_ids(fresh, ["sites_group_name"], "id_sites_group", start)
     return numbered.crossJoin(F.broadcast(context.select("id_module"))).select(
         "id_sites_group", "sites_group_name", F.col("sites_group_name").alias("sites_group_code"), "id_module"
@@ -173,11 +171,13 @@ def first_geometry_by_fid() -> Column:
 
 
 def build_sites(stg: DataFrame, context: DataFrame, start: int, loaded: DataFrame | None = None) -> DataFrame:
-    """One new site per transect of new rows that no loaded row already holds, with its first geometry."""
+    """One new site per transect of new rows that no loaded row already holds, with its first geometry.
+
+    Rows without a transect share one site.
+    """
     held = (stg if loaded is None else loaded).filter(F.col("id_base_site").isNotNull()).select("transect").distinct()
-    rows = new_rows(stg).filter(F.col("transect").isNotNull())
-    sites = rows.groupBy("transect").agg(first_geometry_by_fid().alias("geom_local"))
-    fresh = sites.join(held, "transect", "left_anti")
+    sites = new_rows(stg).groupBy("transect").agg(first_geometry_by_fid().alias("geom_local"))
+    fresh = join_on_values(sites, held, ["transect"], "left_anti")
     numbered = assign_ids(fresh, ["transect"], "id_base_site", start)
     return numbered.crossJoin(F.broadcast(context.select("id_type_site"))).select(
         "id_base_site",
@@ -206,7 +206,7 @@ def build_visits(stg: DataFrame, persons: DataFrame, context: DataFrame) -> Data
         F.min("id_role").alias("id_digitiser")
     )
     ctx = F.broadcast(context.select("id_dataset", "id_module", *VISIT_TERMS))
-    out = visits.join(digitiser, ["base_site_name", "visit_day"], "left").crossJoin(ctx)
+    out = join_on_values(visits, digitiser, ["base_site_name", "visit_day"], "left").crossJoin(ctx)
     return out.select(
         "base_site_name",
         "visit_day",

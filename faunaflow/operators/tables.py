@@ -16,7 +16,6 @@ from faunaflow.session import shuffle_partitions, work_root
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     work_root(df.sparkSession)
@@ -79,6 +78,15 @@ def assign_ids(
     return out.drop("_ff_part", "_ff_pos", "_ff_off")
 
 
+def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which a NULL key equals a NULL key; ``left`` keeps its key columns."""
+    renamed = {k: f"_ff_r_{k}" for k in keys}
+    same = F.lit(True)
+    for k, r in renamed.items():
+        same = same & F.col(k).eqNullSafe(F.col(r))
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def append_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``rows`` whose key is not already in ``target`` (``ON CONFLICT DO NOTHING``).
 
