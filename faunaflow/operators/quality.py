@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faunaflow.functions.packed import packed_table
 from faunaflow.operators.vocabulary import apply_defaults
 from faunaflow.sources.schemas import VOCABULARY_COLUMNS, VOCABULARY_TYPES
 
@@ -58,12 +59,17 @@ def with_reference_lookups(stg: DataFrame, dims: Mapping[str, DataFrame]) -> Dat
 
     Each lookup is a left join on the distinct keys of the referenced table; with
     small tables these are broadcast hash joins, so the staging rows are neither
-    shuffled nor multiplied.
+    shuffled nor multiplied.  The vocabulary, which 16 columns refer to, is packed into
+    an array instead while it is short.
     """
     out = stg
     for c, (table, key) in SIGHTING_REFERENCES.items():
         ref = _keys(dims[table], key).select(F.col("_ff_key").alias(f"_ff_k_{c}"), F.lit(True).alias(f"_ff_in_{c}"))
         out = out.join(ref, out[c] == ref[f"_ff_k_{c}"], "left")
+    packed = packed_table(dims["terms"], "id_nomenclature", "type_mnemonique")
+    if packed is not None:
+        found = {f"_ff_in_{c}": F.when(packed.holds(F.col(c)), F.lit(True)) for c in VOCABULARY_COLUMNS}
+        return out.withColumns(found | {f"_ff_type_{c}": packed.value(F.col(c)) for c in VOCABULARY_COLUMNS})
     types = _keys(dims["terms"], "id_nomenclature", [F.col("type_mnemonique").alias("_ff_type")])
     for c in VOCABULARY_COLUMNS:
         ref = types.select(
@@ -132,11 +138,13 @@ def mark_valid(stg: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     A draft is a row without date_import whose import_valid is false or NULL.  Vocabulary defaults count for
     the check but are not written; every other value and row stays as given.
     """
-    given = stg.withColumn("_ff_given", F.struct("*"))
+    filled = ["import_valid", "presence", *VOCABULARY_COLUMNS]
+    given = stg.withColumns({f"_ff_given_{c}": F.col(c) for c in filled})
     checked = with_sighting_checks(apply_defaults(given, dims["terms"]), dims, report=False)
-    passed = F.col("_ff_given.date_import").isNull() & ~F.col("has_error")
-    marked = F.when(passed, F.lit(True)).otherwise(F.col("_ff_given.import_valid")).alias("import_valid")
-    return checked.select(*[marked if c == "import_valid" else F.col(f"_ff_given.{c}").alias(c) for c in stg.columns])
+    passed = F.col("date_import").isNull() & ~F.col("has_error")
+    valid = F.when(passed, F.lit(True)).otherwise(F.col("_ff_given_import_valid"))
+    values = {c: F.col(f"_ff_given_{c}") for c in filled} | {"import_valid": valid}
+    return checked.withColumns(values).select(*stg.columns)
 
 
 def explode_violations(checked: DataFrame, key: str = "fid") -> DataFrame:

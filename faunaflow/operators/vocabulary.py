@@ -1,8 +1,8 @@
 """Controlled-vocabulary operators: defaults, code lookups, scope and maintenance.
 
 Per-type lookups are turned into one row of columns and joined to the staging
-rows by a broadcast.  Changes of single terms are hash joins on the term id, which
-need no shuffle of the staging rows while the changed terms are few.
+rows by a broadcast.  Changes of single terms are looked up for all vocabulary columns
+in one packed table, or joined on the term id where they are too many for that.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faunaflow.functions.packed import packed_table
 from faunaflow.functions.text import dlist
 from faunaflow.sources.schemas import VOCABULARY_COLUMNS, VOCABULARY_TYPES
 
@@ -109,6 +110,9 @@ def cascade_key_update(stg: DataFrame, mapping: DataFrame, columns: Sequence[str
     ``mapping`` holds (old_id, new_id); it is applied once, not transitively, and
     values it does not know, and NULLs, stay.
     """
+    packed = packed_table(mapping, "old_id", "new_id")
+    if packed is not None:
+        return stg.withColumns({c: F.when(packed.holds(F.col(c)), packed.value(F.col(c))).otherwise(F.col(c)) for c in columns})
     renumbered = mapping.dropDuplicates(["old_id"])
     out = stg
     for c in columns:
@@ -135,6 +139,10 @@ def delete_set_default(stg: DataFrame, terms: DataFrame, deleted: DataFrame) ->
     left = first.join(gone, F.col("id_nomenclature") == F.col("_ff_gone"), "left_anti")
     row = left.groupBy().pivot("type_mnemonique", types).agg(F.min("id_nomenclature"))
     out = stg.crossJoin(F.broadcast(row.select(*[F.col(t).alias(f"_ff_def_{t}") for t in types])))
+    packed = packed_table(gone, "_ff_gone", "_ff_gone")
+    if packed is not None:
+        kept = {c: F.when(packed.holds(F.col(c)), F.col(f"_ff_def_{t}")).otherwise(F.col(c)) for c, t in VOCABULARY_TYPES.items()}
+        return out.withColumns(kept).select(*stg.columns)
     for c, t in VOCABULARY_TYPES.items():
         value = F.when(F.col("_ff_gone").isNotNull(), F.col(f"_ff_def_{t}")).otherwise(F.col(c))
         out = out.join(gone, F.col(c) == F.col("_ff_gone"), "left").withColumn(c, value).drop("_ff_gone")
