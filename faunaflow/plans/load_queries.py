@@ -21,6 +21,7 @@ from faunaflow.plans.sightings import (
     SightingLoad,
     SightingTargets,
     import_sightings,
+    import_verified_sightings,
     merged,
 )
 from faunaflow.session import new_run_dir
@@ -57,6 +58,15 @@ def sighting_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _row_ids(load)
 
 
+def verified_sighting_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drafts without errors and pending rows loaded with repaired shapes; per staging row, its state, shape and ids."""
+    t = Tables(spark, tables_dir)
+    run = Run(spark, new_run_dir(spark, "verified-sighting-load"))
+    load = import_verified_sightings(spark, t.sighting_staging, SightingDims.from_tables(t), run, FIRST_RUN_DATE)
+    state = load.staging.select("fid", "import_valid", F.col("geom_local.gtype").alias("gtype"))
+    return state.join(_row_ids(load), "fid")
+
+
 def site_inventory_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site species lists: pending rows without geometry take their dataset's site, then the full load."""
     t = Tables(spark, tables_dir)

@@ -255,6 +255,18 @@ def _settled(pending: DataFrame, dims: SightingDims, known: DataFrame | None) ->
     return pending.select("fid").join(unchanged, "fid", "left_anti").limit(1).count() == 0
 
 
+def import_verified_sightings(
+    spark: SparkSession, stg: DataFrame, dims: SightingDims, run: Run, run_date: dt.date
+) -> SightingLoad:
+    """Take drafts to loaded records: mark those without errors as valid, repair shapes, then load.
+
+    Altitudes and events use the repaired shapes, and so does the new staging version.
+    """
+    marked = run.work("marked", lambda: quality.mark_valid(stg, dims.as_map()))
+    repaired = run.work("repaired", lambda: geo.repair_geometries(marked).select(*stg.columns))
+    return import_sightings(spark, repaired, dims, run, run_date)
+
+
 def merged(old: DataFrame | None, new: DataFrame | None) -> DataFrame | None:
     """A target after appending ``new`` to ``old``."""
     if new is None:
