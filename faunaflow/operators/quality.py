@@ -193,6 +193,28 @@ def check_link_keys(links: DataFrame, areas: DataFrame, datasets: DataFrame) ->
     return out
 
 
+#: Columns in which two entries of one record may differ.
+ENTRY_COLUMNS = ["fid", "id_import", "source_import", "import_valid", "date_import", "date_maj", "id_releve", "id_occurrence"]
+
+
+def repeated_sightings(stg: DataFrame) -> DataFrame:
+    """Rows that repeat another row's record: fid, kept_fid and kept_loaded.
+
+    Rows are one record when all columns but ``ENTRY_COLUMNS`` are equal, NULLs included.  Its lowest loaded
+    fid is kept, or its lowest fid if none is loaded; ``kept_loaded`` tells which.  Only rows whose hash
+    occurs twice are compared whole.
+    """
+    record = [c for c in stg.columns if c not in ENTRY_COLUMNS]
+    hashed = stg.withColumn("_ff_h", F.xxhash64(*record))
+    twice = hashed.groupBy("_ff_h").count().filter("count > 1").select("_ff_h")
+    alike = hashed.join(twice, "_ff_h", "left_semi").select("fid", "date_import", F.struct(*record).alias("_ff_k"))
+    first = F.min(F.struct(F.col("date_import").isNull().alias("open"), "fid"))
+    kept = alike.groupBy("_ff_k").agg(first.alias("kept"))
+    return alike.join(kept, "_ff_k").filter("fid <> kept.fid").select(
+        "fid", F.col("kept.fid").alias("kept_fid"), (~F.col("kept.open")).alias("kept_loaded")
+    )
+
+
 def delete_cascade(child: DataFrame, fk: str, deleted: DataFrame, deleted_key: str) -> DataFrame:
     """Child rows removed with their deleted parent (``ON DELETE CASCADE``); NULL keys never go."""
     gone = deleted.select(F.col(deleted_key).alias(fk)).filter(F.col(fk).isNotNull()).distinct()

@@ -100,3 +100,25 @@ def update_where(df: DataFrame, cond: Column, sets: Mapping[str, Column]) -> Dat
     """``UPDATE ... SET ... WHERE cond``: right-hand sides see the old values; a NULL cond changes nothing."""
     hit = F.coalesce(cond, F.lit(False))
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in sets.items()})
+
+
+def update_from(
+    df: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    values: Sequence[str],
+    pick: Sequence[str],
+    where: Column | None = None,
+) -> DataFrame:
+    """``UPDATE ... SET ... FROM source``: rows of ``df`` take ``values`` from the source row with equal ``on`` columns.
+
+    Of several source rows for a key the lowest by ``pick`` is taken, so no row is multiplied and the
+    result doesn't depend on partitioning; the choice is made partially before the shuffle.  NULL keys
+    equal NULL keys.  Rows without a match, and rows where ``where`` isn't true, keep their values; a
+    column that ``df`` lacks is added, NULL without a match.
+    """
+    chosen = source.groupBy(*on).agg(F.min_by(F.struct(*values), F.struct(*pick)).alias("_ff_new"))
+    hit = F.col("_ff_new").isNotNull() & F.coalesce(F.lit(True) if where is None else where, F.lit(False))
+    old = {c: F.col(c) if c in df.columns else F.lit(None) for c in values}
+    updated = join_on_values(df, chosen, on, "left")
+    return updated.withColumns({c: F.when(hit, F.col("_ff_new")[c]).otherwise(old[c]) for c in values}).drop("_ff_new")

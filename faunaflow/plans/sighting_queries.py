@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunaflow.operators import geo
+from faunaflow.operators import geo, quality
 from faunaflow.operators import sightings as S
 from faunaflow.operators.tables import checkpoint, max_id
 from faunaflow.operators.vocabulary import apply_defaults
 from faunaflow.functions.geometry import LAMBERT93
-from faunaflow.sources.schemas import COUNTING_TERMS, OCCURRENCE_TERMS, VOCABULARY_COLUMNS, VOCABULARY_TYPES
+from faunaflow.sources.schemas import COUNTING_TERMS, OCCURRENCE_TERMS, SIGHTING_STAGING, VOCABULARY_COLUMNS, VOCABULARY_TYPES
 from faunaflow.sources.tables import Tables
 
 
@@ -66,6 +66,11 @@ def altitude_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.pending_rows(filled).filter(geo.altitude_out_of_order()).select("fid", "altitude_min", "altitude_max")
 
 
+def repeated_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sightings entered more than once, each with the row that stands for its record."""
+    return quality.repeated_sightings(Tables(spark, tables_dir).sighting_staging)
+
+
 def observers_defaulted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staging row with the digitiser standing in for a missing observer array."""
     stg = Tables(spark, tables_dir).sighting_staging
@@ -289,3 +294,10 @@ FROM i15
 
 
 WGS84_VERTICES_SQL = _lonlat_sql()
+
+_RECORD = ", ".join(f.name for f in SIGHTING_STAGING if f.name not in quality.ENTRY_COLUMNS)
+REPEATED_ENTRIES_SQL = f"""
+WITH k AS (SELECT fid, first_value(fid) OVER w AS kept_fid, first_value(date_import IS NOT NULL) OVER w AS kept_loaded
+           FROM sighting_staging WINDOW w AS (PARTITION BY {_RECORD} ORDER BY date_import IS NULL, fid))
+SELECT * FROM k WHERE fid <> kept_fid
+"""

@@ -37,6 +37,7 @@ CASES = [
     (R.blocked_deletions, R.BLOCKED_DELETIONS_SQL),
     (R.primary_key_errors, R.PRIMARY_KEY_ERRORS_SQL),
     (R.transect_term_ids, R.TRANSECT_TERM_IDS_SQL),
+    (G.repeated_entries, G.REPEATED_ENTRIES_SQL),
     (V.site_codes, V.SITE_CODES_SQL),
     (V.new_site_groups, V.NEW_SITE_GROUPS_SQL),
     (V.transect_group_matches, V.TRANSECT_GROUP_MATCHES_SQL),
