@@ -40,6 +40,21 @@ def new_rows(stg: DataFrame) -> DataFrame:
     return stg.filter(F.col("id_observation").isNull())
 
 
+def held_ids(stg: DataFrame, id_col: str, keys: list[str]) -> DataFrame:
+    """Natural key -> lowest id that a row with this key holds.
+
+    A key with a NULL part only counts for ids that no complete key holds: otherwise the
+    row lost its name, and its id belongs to the named parent.
+    """
+    held = stg.filter(F.col(id_col).isNotNull()).select(id_col, *keys).distinct()
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    named = held.filter(complete)
+    rest = held.filter(~complete).join(named.select(id_col).distinct(), id_col, "left_anti")
+    return named.unionByName(rest).groupBy(*keys).agg(F.min(id_col).alias(id_col))
+
+
 def group_name() -> Column:
     """Site group name: the transect label before its first '_' (all of it without one)."""
     return F.split_part(F.col("transect"), F.lit("_"), F.lit(1))
@@ -122,9 +137,11 @@ def build_site_groups(stg: DataFrame, context: DataFrame, start: int, loaded: Da
 
     ``loaded`` are the rows whose groups count as held (default: ``stg`` itself).
     """
-    held = (stg if loaded is None else loaded).filter(F.col("id_sites_group").isNotNull()).select(group_name().alias("sites_group_name"))
+    held = (stg if loaded is None else loaded).withColumn("sites_group_name", group_name())
     names = new_rows(stg).select(group_name().alias("sites_group_name")).distinct()
-    fresh = join_on_values(names, held.distinct(), ["sites_group_name"], "left_anti")
+    fresh = join_on_values(
+        names, held_ids(held, "id_sites_group", ["sites_group_name"]).select("sites_group_name"), ["sites_group_name"], "left_anti"
+    )
     numbered = assign_ids(fresh, ["sites_group_name"], "id_sites_group", start)
     return numbered.crossJoin(F.broadcast(context.select("id_module"))).select(
         "id_sites_group", "sites_group_name", F.col("sites_group_name").alias("sites_group_code"), "id_module"
@@ -175,7 +192,7 @@ def build_sites(stg: DataFrame, context: DataFrame, start: int, loaded: DataFram
 
     Rows without a transect share one site.
     """
-    held = (stg if loaded is None else loaded).filter(F.col("id_base_site").isNotNull()).select("transect").distinct()
+    held = held_ids(stg if loaded is None else loaded, "id_base_site", ["transect"]).select("transect")
     sites = new_rows(stg).groupBy("transect").agg(first_geometry_by_fid().alias("geom_local"))
     fresh = join_on_values(sites, held, ["transect"], "left_anti")
     numbered = assign_ids(fresh, ["transect"], "id_base_site", start)
