@@ -12,7 +12,6 @@ import re
 from array import array
 
 import numpy as np
-import pandas as pd
 from tokenizers import Tokenizer
 
 from faunaflow.llm import text as T
@@ -52,7 +51,7 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: dict[bytes, int] = {}
         self.marks: dict[str, list[int]] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
@@ -65,7 +64,7 @@ class PieceEncoder:
             return ids + self.marks[marks] if marks else ids
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
-    def _pieces(self, block: T.Block) -> np.ndarray:
+    def cuts(self, block: T.Block) -> np.ndarray:
         """Byte offsets of all pieces of a block, its end included."""
         if not self.by_piece:
             return np.unique(block.offsets)
@@ -82,29 +81,24 @@ class PieceEncoder:
 
     def lookup(self, block: T.Block) -> tuple[np.ndarray, np.ndarray]:
         """For each piece of the block its number among the known pieces, and the first piece of each text."""
-        cuts = self._pieces(block)
+        cuts = self.cuts(block)
         starts, ends = cuts[:-1], cuts[1:]
-        codes, distinct = pd.factorize(T.byte_hashes(block.data, starts, ends))
+        codes, pieces = T.distinct(block.data, starts, ends)
         if len(self.known) > REMEMBERED_PIECES:
             self._forget()
-        where = np.fromiter((self.known.get(h, -1) for h in distinct.tolist()), np.int64, len(distinct))
-        new = np.flatnonzero(where < 0)
-        if len(new):
-            first = np.full(len(distinct), len(codes))
-            first[codes[::-1]] = np.arange(len(codes))[::-1]
-            data = block.data.tobytes()
-            for k, i in zip(new.tolist(), first[new].tolist()):
-                self.ids.extend(self._encode(data[starts[i] : ends[i]].decode("utf-8", "replace")))
-                self.known[int(distinct[k])] = where[k] = len(self.ends) - 1
+        known, where = self.known, np.empty(len(pieces), np.int64)
+        for k, piece in enumerate(pieces):
+            number = known.get(piece)
+            if number is None:
+                self.ids.extend(self._encode(piece.decode("utf-8", "replace")))
+                number = known[piece] = len(self.ends) - 1
                 self.ends.append(len(self.ids))
+            where[k] = number
         return where[codes], np.searchsorted(starts, block.offsets)
 
-    def counts(self, block: T.Block) -> np.ndarray:
-        """Number of ids of each text: the counts of its pieces, summed without listing ids."""
-        piece, first = self.lookup(block)
-        sizes = np.diff(np.frombuffer(self.ends, np.int64))
-        sums = np.concatenate([[0], np.cumsum(sizes[piece])])
-        return sums[first[1:]] - sums[first[:-1]]
+    def count(self, piece: bytes) -> int:
+        """Number of ids of one piece."""
+        return len(self._encode(piece.decode("utf-8", "replace")))
 
     def encode(self, block: T.Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block one after another, and how many each text has."""

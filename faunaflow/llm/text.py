@@ -134,6 +134,15 @@ def codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.array([known.setdefault(raw[a:b], len(known)) for a, b in zip(starts.tolist(), ends.tolist())], np.int64)
 
 
+def distinct(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The ``codes`` of byte ranges, and the bytes that each code stands for."""
+    found = codes(data, starts, ends)
+    first = np.zeros(int(found.max(initial=-1)) + 1, np.int64)
+    first[found[::-1]] = np.arange(len(found))[::-1]
+    raw = data.tobytes()
+    return found, [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+
+
 def sequences(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first word and end of each run of ``size`` words; a shorter text that isn't empty is one run."""
     counts = np.diff(offsets)

@@ -33,7 +33,30 @@ def test_ids_equal_those_of_whole_texts(name):
         ids, counts = pieces.encode(block)
         got = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
         assert got == [library.encode(x or "", add_special_tokens=False).ids for x in texts]
-        assert pieces.counts(block).tolist() == counts.tolist()
+
+
+def colliding_words():
+    """The Thue-Morse sequence over a and b and its complement: equal in any polynomial hash modulo a power of two."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    return [word, word.translate(str.maketrans("ab", "ba"))]
+
+
+def test_words_made_to_collide_keep_their_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, pieces = Tokenizer.from_file(path), PieceEncoder(read_spec(path))
+    for texts in (colliding_words(), colliding_words()[::-1]):
+        for block in T.blocks(pa.array(texts)):
+            ids, counts = pieces.encode(block)
+            assert ids.tolist() == [i for x in texts for i in library.encode(x, add_special_tokens=False).ids]
+
+
+@pytest.mark.parametrize("most_common", [0, 20, 300_000])
+def test_counts_equal_those_of_whole_texts(spark, most_common):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, texts = Tokenizer.from_file(path), all_texts() + colliding_words()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.n_tokens for r in token_counts(docs, path, most_common=most_common).collect()}
+    assert got == {i: len(library.encode(x or "", add_special_tokens=False).ids) for i, x in enumerate(texts)}
 
 
 def test_counts_of_a_table_with_odd_rows(spark):
