@@ -73,6 +73,8 @@ class Transcript:
         # Neighbouring texts are escaped as one, since a control string may span them.
         text = ""
         for part in parts:
+            if part is None:
+                continue
             if part["kind"] == "text":
                 text += part["text"] or ""
             else:
@@ -110,7 +112,7 @@ def format_conversations(turns: DataFrame, rates: TokenRates = TokenRates()) ->
 
     ``loss`` holds the character ranges of assistant content in ``formatted``. Turns follow ``turn``; of equal ones the
     role and then the parts decide, and repeated rows are repeated turns. Rows without a conv_id form one conversation
-    without an id. A null role or text is empty, null parts are none. Other columns are ignored. A conversation is one
+    without an id. A null role or text is empty, null parts are none, whether all are null or some. Other columns are ignored. A conversation is one
     value, so one task holds one conversation at a time.
     """
     turns = turns.select("conv_id", "turn", "role", "parts")

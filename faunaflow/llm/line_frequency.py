@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.llm import text as T
-from faunaflow.llm.selection import text_key
+from faunaflow.llm.selection import free_names, text_key
 from faunaflow.llm.storage import Workspace
 
 #: A very common line is dealt over so many join keys.
@@ -76,10 +76,13 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: LineLimits =
 
 def without_frequent_lines(docs: DataFrame, judged: DataFrame, host: str = "source") -> DataFrame:
     """The kept rows of ``docs`` with all their columns; ``text`` has lost the frequent lines of its host."""
-    verdicts = judged.filter("kept").select(F.col("doc_id").alias("_id"), F.col("host").alias("_host"), F.col("text_key").alias("_key"), F.col("frequent_lines").alias("_gone")).dropDuplicates(["_id", "_host", "_key"])
-    same = text_key().eqNullSafe(F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")) & F.col(host).cast("string").eqNullSafe(F.col("_host"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(verdicts, same).withColumn("text", F.when(F.size("_gone") > 0, left).otherwise(F.col("text")))
+    names = free_names(docs, "kept_id", "kept_host", "kept_key", "gone")
+    id_, home, key, gone = names
+    columns = ["doc_id", "host", "text_key", "frequent_lines"]
+    verdicts = judged.filter("kept").select(*(F.col(c).alias(n) for c, n in zip(columns, names))).dropDuplicates(names[:3])
+    same = text_key().eqNullSafe(F.col(key)) & F.col("doc_id").eqNullSafe(F.col(id_)) & F.col(host).cast("string").eqNullSafe(F.col(home))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
+    joined = docs.join(verdicts, same).withColumn("text", F.when(F.size(gone) > 0, left).otherwise(F.col("text")))
     return joined.select(*docs.columns)
 
 

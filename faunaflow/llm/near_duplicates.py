@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from faunaflow.llm import text as T
 from faunaflow.llm.components import connected_components
 from faunaflow.llm.selection import text_key
+from faunaflow.llm.skew import joined_by_key
 from faunaflow.llm.storage import Workspace
 
 BUCKETS = 256
@@ -109,9 +110,9 @@ def _sharing_rare_shingles(nodes: DataFrame, work: Workspace, size: int, percent
     ones, and enough shingles are left from there on to reach the overlap that their sizes ask for.
     """
     sets = work.saved(nodes.mapInArrow(lambda batches: _exploded(batches, size, letters), "node long, component long, text_key long, size long, shingle long"), "sets")
-    frequency = sets.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    frequency = work.saved(sets.groupBy("shingle").agg(F.count("*").alias("frequency")), "frequency")
     rarest = Window.partitionBy("node", "text_key").orderBy("frequency", "shingle")
-    ranked = sets.join(frequency, "shingle").withColumn("left", F.col("size") - F.row_number().over(rarest) + 1)
+    ranked = joined_by_key(sets, frequency, "shingle", "frequency").withColumn("left", F.col("size") - F.row_number().over(rarest) + 1)
     first = work.saved(ranked.filter(F.col("left") * 100 >= F.col("size") * percent).filter("frequency > 1").drop("frequency", "text_key"), "rare")
     main = first.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).filter("n > 1")
     # Of two components that meet at a shingle, one at least isn't the largest there.

@@ -7,6 +7,7 @@ scores into probabilities, fitted on scores that each half of the labels got fro
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from faunaflow.llm.storage import Workspace
 FEATURES = 256
 #: Tasks that sum the normal equations, whatever the number of labels.
 SUMMING_TASKS = 16
+#: With more labelled rows than these tasks should sum, there are more tasks, whose sums are added up in two steps.
+SUMMED_ROWS = 250_000
 RIDGES = (1e-4, 1e-3, 1e-2, 1e-1)
 SCORE_BINS = 500
 STATISTICS = ["length", "word_length", "symbols", "repeated_lines", "repeated_words", "capitals", "digits", "marks", "shouts", "distinct_words", "stutters", "line_length", "wide_letters"]
@@ -91,8 +94,12 @@ def fit(labelled: DataFrame) -> Model | None:
         return pa.table({"line": parts["line"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
     halves = labelled.withColumn("half", _half())
-    # Lines of the matrices are added up in tasks, so the driver gets two matrices from any number of partitions.
-    lines = halves.repartition(SUMMING_TASKS, "doc_id").mapInArrow(sums, "line long, sums binary").groupBy("line").applyInArrow(added, "line long, sums binary").collect()
+    # Lines of the matrices are added up in tasks, so the driver gets two matrices from any number of tasks.
+    tasks = max(SUMMING_TASKS, moments[0] // SUMMED_ROWS)
+    parts = halves.repartition(tasks, "doc_id").mapInArrow(sums, "line long, sums binary")
+    parts = parts.withColumn("branch", F.spark_partition_id() % math.isqrt(tasks))
+    branches = parts.groupBy("line", "branch").applyInArrow(added, "line long, sums binary")
+    lines = branches.groupBy("line").applyInArrow(added, "line long, sums binary").collect()
     both = np.stack([np.frombuffer(r["sums"]) for r in sorted(lines, key=lambda r: r["line"])]).reshape(2, FEATURES + 2, FEATURES + 2)
 
     def solved(total: np.ndarray, ridge: float) -> np.ndarray:

@@ -24,14 +24,13 @@ from pyspark.sql.types import StringType
 from faunaflow.llm import text as T
 from faunaflow.llm.line_frequency import split_lines
 from faunaflow.llm.selection import text_key
+from faunaflow.llm.skew import joined_by_key
 from faunaflow.llm.storage import Workspace
 
 BITS_PER_LINE = 12
 #: A filter grows with the number of lines up to this size, which bounds what is broadcast.
 MOST_FILTER_BYTES = 128 << 20
 SEGMENTS = 64
-#: Digests with more than this share of all suspected lines are looked up in a broadcast table, of at most 1 / share rows.
-HOT_SHARE = 0.001
 
 
 def repeated_lines_removed(docs: DataFrame, least_chars: int = 10) -> DataFrame:
@@ -76,21 +75,13 @@ def repeated_lines_removed(docs: DataFrame, least_chars: int = 10) -> DataFrame:
 def _beyond_first(work: Workspace, suspects: DataFrame) -> DataFrame:
     """The suspected lines whose digest an earlier document holds.
 
-    Documents are compared by their least and greatest doc_id, so a line's documents are never listed. The few digests
-    with a large share of all lines don't take part in the shuffled join.
+    Documents are compared by their least and greatest doc_id, so a line's documents are never listed.
     """
     seen = suspects.groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.count("doc_id").alias("named")
     )
     shared = work.saved(seen.filter("first < last OR (named > 0 AND named < n)"), "shared")
-    least = max(suspects.count() * HOT_SHARE, 1)
-    hot = F.broadcast(shared.filter(F.col("n") > least).select("digest", F.col("first").alias("hot_first"), F.lit(True).alias("hot")))
-    marked = suspects.join(hot, "digest", "left")
-    rare = marked.filter("hot IS NULL").join(shared.filter(F.col("n") <= least).select("digest", "first"), "digest")
-    columns = ["doc_id", "text_key", "at"]
-    return (
-        marked.filter("hot AND NOT doc_id <=> hot_first").select(*columns).unionByName(rare.filter("NOT doc_id <=> first").select(*columns))
-    )
+    return joined_by_key(suspects, shared, "digest", "n").filter("NOT doc_id <=> first").select("doc_id", "text_key", "at")
 
 
 @F.pandas_udf(StringType())

@@ -11,10 +11,22 @@ def text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """The names, lengthened where ``docs`` has such a column already."""
+    taken = {c.lower() for c in docs.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` that aren't among ``rejected`` (doc_id, text_key), with all their columns.
 
     Only decisions are shuffled where Spark finds them small enough to send to every task.
     """
-    gone = rejected.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_anti")
+    id_, key = free_names(docs, "rejected_id", "rejected_key")
+    gone = rejected.select(F.col("doc_id").alias(id_), F.col("text_key").alias(key)).distinct()
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col(id_)) & (text_key() == F.col(key)), "left_anti")

@@ -19,6 +19,8 @@ from faunaflow.llm.storage import Workspace
 
 #: Bytes of text that one task of the exchange sorts; a larger shard is written by several tasks.
 TASK_BYTES = 128_000_000
+#: Tasks of one shard differ by this share of their size at most.
+TASK_SLACK = 0.05
 #: Candidate keys counted in one round, shared by the cuts that are still open.
 PROBES = 2_000
 _LEAST = -(2**63)
@@ -49,7 +51,7 @@ def shard(docs: DataFrame, shards: int = 16, tolerance: float = 0.001, scatter_b
     total = sizes.agg(F.sum("size")).first()[0] or 0
     tasks = max(1, math.ceil(total / shards / TASK_BYTES))
     ranges = shards * tasks
-    cuts = _cuts(sizes, [total * i // ranges for i in range(1, ranges)], int(total / shards * tolerance)) if total else []
+    cuts = _cuts(sizes, [total * i // ranges for i in range(1, ranges)], _slack(total, shards, tasks, tolerance)) if total else []
 
     placed = keyed.drop("size").withColumn("range", _number_of_cuts_up_to(cuts, F.col("hash"), F.col("id")))
     sorted_ = placed.repartitionById(ranges, F.col("range")).sortWithinPartitions("hash", "id")
@@ -65,6 +67,11 @@ def shard(docs: DataFrame, shards: int = 16, tolerance: float = 0.001, scatter_b
     return written.select(*kept, F.floor(F.col("range") / tasks).cast("int").alias("shard"), (F.get(_longs(starts), F.col("range")) + F.col("place")).alias("slot"))
 
 
+def _slack(total: int, shards: int, tasks: int, tolerance: float) -> int:
+    """Bytes that a cut may be off: a share of the shard, but also little beside what one task writes."""
+    return int(total / shards * min(tolerance, TASK_SLACK / tasks))
+
+
 def _cuts(sizes: DataFrame, targets: list[int], slack: int) -> list[tuple[int, int]]:
     """For each target the (hash, id) of the first row right of the cut that leaves about so many bytes left of it."""
     out: list[tuple[int, int]] = [(_LEAST, _LEAST)] * len(targets)

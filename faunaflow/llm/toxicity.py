@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from faunaflow.llm import text as T
 from faunaflow.llm.storage import Workspace
 
-#: Training takes at most so many labelled documents of each class, of at most so many words each.
-SAMPLE_DOCS, SAMPLE_WORDS = 1_500, 20_000
+#: Training takes at most so many labelled documents of each class, whole texts of any length.
+SAMPLE_DOCS = 1_500
 #: Words in fewer sampled documents have no embedding.
 LEAST_DOCS = 3
 HASH_BITS = 20
@@ -217,6 +217,5 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in T.blocks(batch["text"]):
             words, language = _words(block)
             ids = (words.hashes() >> np.uint64(64 - HASH_BITS)).astype(np.int32)
-            short = pa.array(words.counts() <= SAMPLE_WORDS)
             lists = pa.array([ids[a:b].tobytes() for a, b in zip(words.offsets[:-1], words.offsets[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["label"].slice(block.first, len(block)), pa.array(language, pa.int32()), lists], names=["label", "language", "words"]).filter(short)
+            yield pa.RecordBatch.from_arrays([batch["label"].slice(block.first, len(block)), pa.array(language, pa.int32()), lists], names=["label", "language", "words"])

@@ -30,7 +30,7 @@ def test_conversations_with_attachments(spark):
         (1, 2, "assistant", [part("text", "a cat"), part("text", ".")]),
         (1, 1, "user", [part("text", "see "), part("image", ref="a.png", width=57, height=28), part("audio", ref="b.wav", seconds=1.5), part("text", "and"), part("document", pages=2)]),
         (2, 1, None, None),
-        (None, None, "assistant", [part("text")]),
+        (None, None, "assistant", [None, part("text"), None]),
     ]
     turns = spark.createDataFrame([(*r, "x") for r in rows], f"conv_id long, turn long, role string, parts {C.PARTS}, formatted string")
     got = {r.conv_id: r for r in C.format_conversations(turns).collect()}

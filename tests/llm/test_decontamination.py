@@ -42,7 +42,7 @@ def made_up_tables():
 
 def test_hits_match_a_search_of_all_windows(spark):
     docs, items = made_up_tables()
-    table = spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, item string, window int")
+    table = spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, rejected_id string, window int")
     for chosen in (items, [x for x in items if len(words(x[1])) > 5]):
         judged = contamination(table, spark.createDataFrame(chosen, "item_id long, text string")).cache()
         got = sorted(((r.doc_id, r.n_words, r.n_hit, tuple(r.items), r.contaminated) for r in judged.collect()), key=str)

@@ -30,6 +30,17 @@ def test_shards_are_even_ordered_and_complete(spark, monkeypatch, n, shards, tas
     assert max(sizes.values()) - min(sizes.values()) <= 2 * largest + 2
 
 
+def test_tasks_far_smaller_than_the_tolerance_are_even(spark, monkeypatch):
+    monkeypatch.setattr(S, "TASK_BYTES", 2_000)
+    docs = spark.createDataFrame([(i, "text %04d" % i) for i in range(8000)], "doc_id long, text string")
+    written = []
+    saved = S.Workspace.saved
+    monkeypatch.setattr(S.Workspace, "saved", lambda self, df, name: written.append(saved(self, df, name)) or written[-1])
+    S.shard(docs, 4, tolerance=0.5).count()
+    sizes = [r["count"] for r in written[-1].groupBy("range").count().collect()]
+    assert len(sizes) == 40 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_copies_are_divided_only_by_necessary_cuts(spark):
     got = S.shard(spark.createDataFrame([(i, "text %d" % (i % 40)) for i in range(4000)], "doc_id long, text string"), 4, tolerance=0.2).collect()
     homes = defaultdict(set)
@@ -42,7 +53,7 @@ def test_copies_of_the_mixed_corpus_are_scattered(spark):
     """Invented texts; few large sources and a small one, whose documents are repeated often."""
     rows = [(i, "text %d " % i * (400 if i < 100 else 1), "big" if i < 100 else "small") for i in range(110)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    mixed = corpus_pipeline.mixed_documents(spark, docs, "").localCheckpoint()
+    mixed = corpus_pipeline.mixed_documents(spark, docs, "").checkpoint()
     out = corpus_pipeline.sharded_documents(spark, mixed, "")
     assert out.columns == ["doc_id", "text", "source", "shard", "slot"]
     got, homes = out.collect(), defaultdict(list)
