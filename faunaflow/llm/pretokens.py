@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from faunaflow.llm import text as T
 
 #: Distinct pieces remembered by one Python worker; beyond it the memory starts anew, which costs time only.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 1_000_000
 
 #: UTF-8 of the white space beyond ASCII; a cut in front of one would change how white space is split.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
@@ -46,6 +46,8 @@ class PieceEncoder:
         model = parts.get("model", {})
         self.plain_model = model.get("type") == "BPE" and not (model.get("dropout") or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("ignore_merges"))
         self.characters = _byte_characters()
+        #: A blank and ASCII letters are one pre-token, which the model takes as it is.
+        self.plain_words = self.by_piece and self.plain_model and not any(x.strip().isalpha() for x in self.added)
         marks = [x.encode() for x in self.added if x]
         self.uncut = re.compile(b"|".join([_WIDE_SPACE.pattern, *map(re.escape, marks)]))
         self._forget()
@@ -55,6 +57,11 @@ class PieceEncoder:
         self.marks: dict[str, list[int]] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
+    def _ids(self, piece: bytes) -> list[int]:
+        if self.plain_words and piece[:1] == b" " and piece[1:].isalpha():
+            return [t.id for t in self.tokenizer.model.tokenize(self.characters[32] + piece[1:].decode())]
+        return self._encode(piece.decode("utf-8", "replace"))
+
     def _encode(self, piece: str) -> list[int]:
         if self.plain_model and (found := _LATIN_WORD.fullmatch(piece)) and not any(x in piece for x in self.added):
             word, marks = found.groups()
@@ -90,7 +97,7 @@ class PieceEncoder:
         for k, piece in enumerate(pieces):
             number = known.get(piece)
             if number is None:
-                self.ids.extend(self._encode(piece.decode("utf-8", "replace")))
+                self.ids.extend(self._ids(piece))
                 number = known[piece] = len(self.ends) - 1
                 self.ends.append(len(self.ids))
             where[k] = number
@@ -98,7 +105,7 @@ class PieceEncoder:
 
     def count(self, piece: bytes) -> int:
         """Number of ids of one piece."""
-        return len(self._encode(piece.decode("utf-8", "replace")))
+        return len(self._ids(piece))
 
     def encode(self, block: T.Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block one after another, and how many each text has."""
