@@ -1,8 +1,8 @@
 """Quality rules: lines that many documents of a host share are boilerplate, and a document made of them is rejected.
 
 Lines are compared by a hash of their normalised words (lower case, digits alike, any white space). A line's
-frequency is the number of distinct texts of its host that hold it, so plain copies of one text don't make its lines
-boilerplate. Line hashes are counted; texts are read once and never shuffled for a verdict.
+frequency is the number of documents of its host that hold it. Line hashes are counted; texts are read once and never
+shuffled for a verdict.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line goes if more than ``documents`` texts of its host hold it; a document goes if less than ``left`` of its words remain."""
+    """A line goes if more than ``documents`` documents of its host hold it; a document goes if less than ``left`` of its words remain."""
 
     documents: int = 20
     left: float = 0.3
@@ -49,8 +49,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: LineLimits =
     schema = "doc_id long, host string, text_key long, part int, row long, " + ", ".join(f"{c} long" for c in _COUNTS) + ", lines array<struct<at: int, hash: long, words: int>>"
     texts = docs.select("doc_id", F.col(host).cast("string").alias("host"), text_key().alias("text_key"), "text")
     measured = work.saved(texts.mapInArrow(_measured, schema), "measured")
-    lines = measured.select("host", "text_key", "part", "row", F.explode("lines").alias("line")).select("host", "text_key", "part", "row", "line.*")
-    shared = lines.select("host", "hash", "text_key").distinct().groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > limits.documents)
+    lines = measured.select("host", "doc_id", "part", "row", F.explode("lines").alias("line")).select("host", "doc_id", "part", "row", "line.*")
+    shared = lines.select("host", "hash", "doc_id").distinct().groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > limits.documents)
     frequent = work.saved(shared.select(F.col("host").alias("h"), "hash"), "frequent").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     same = F.col("host").eqNullSafe(F.col("h"))
     removed = (

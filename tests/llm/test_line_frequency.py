@@ -37,10 +37,10 @@ def test_counts_and_verdicts(spark):
     holders = defaultdict(set)
     for _, t, host in rows:
         for x in (t or "").split("\n"):
-            holders[host, line(x)].add(t)
+            holders[host, line(x)].add(i)
     gone = {(i, t, h): [k for k, x in enumerate((t or "").split("\n")) if line(x) and len(holders[h, line(x)]) > 3] for i, t, h in rows}
     assert Counter((r.doc_id, r.host, tuple(r.frequent_lines)) for r in got) == Counter((i, h, tuple(gone[i, t, h])) for i, t, h in rows)
-    assert {r.doc_id for r in got if r.host == "copied" and r.kept} == set(range(40, 49))
+    assert not any(r.kept for r in got if r.host == "copied")
     assert not any(r.kept for r in got if r.doc_id in (30, 31, 32))
 
     cleaned = without_frequent_lines(docs, judged)
