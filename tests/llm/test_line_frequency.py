@@ -35,7 +35,7 @@ def test_counts_and_verdicts(spark):
 
     line = lambda x: " ".join(re.sub("[0-9]", "0", x.lower()).split())
     holders = defaultdict(set)
-    for _, t, host in rows:
+    for i, t, host in rows:
         for x in (t or "").split("\n"):
             holders[host, line(x)].add(i)
     gone = {(i, t, h): [k for k, x in enumerate((t or "").split("\n")) if line(x) and len(holders[h, line(x)]) > 3] for i, t, h in rows}
