@@ -40,7 +40,7 @@ RECORDS_OF_STAGING = {
 }
 
 
-def _row_ids(load: SightingLoad) -> DataFrame:
+def row_ids(load: SightingLoad) -> DataFrame:
     """Per staging row after a load: fid, id_releve, id_occurrence, id_counting, date_import."""
     out = load.staging.select("fid", "id_releve", "id_occurrence", "date_import")
     if load.links is None:
@@ -55,7 +55,7 @@ def sighting_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run = Run(spark, new_run_dir(spark, "sighting-load"))
     load = import_sightings(spark, t.sighting_staging, SightingDims.from_tables(t), run, FIRST_RUN_DATE)
-    return _row_ids(load)
+    return row_ids(load)
 
 
 def verified_sighting_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def verified_sighting_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, new_run_dir(spark, "verified-sighting-load"))
     load = import_verified_sightings(spark, t.sighting_staging, SightingDims.from_tables(t), run, FIRST_RUN_DATE)
     state = load.staging.select("fid", "import_valid", F.col("geom_local.gtype").alias("gtype"))
-    return state.join(_row_ids(load), "fid")
+    return state.join(row_ids(load), "fid")
 
 
 def site_inventory_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def site_inventory_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     areas = filled.select("fid", "id_area")
     load = import_sightings(spark, filled.drop("id_area"), SightingDims.from_tables(t), run, FIRST_RUN_DATE)
-    ids = _row_ids(load)
+    ids = row_ids(load)
     return ids.join(areas, "fid").select("fid", "id_area", "id_releve", "id_occurrence", "id_counting", "date_import")
 
 
@@ -153,7 +153,7 @@ def resumed_load(spark: SparkSession, tables_dir: str, stop_after: str = "occurr
     except RunStopped:
         pass
     load = import_sightings(spark, t.sighting_staging, dims, Run(spark, run_dir), FIRST_RUN_DATE)
-    return _row_ids(load)
+    return row_ids(load)
 
 
 def ids_from_comments(spark: SparkSession, tables_dir: str) -> DataFrame:

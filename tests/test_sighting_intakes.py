@@ -31,7 +31,7 @@ def test_drafts_are_verified_repaired_and_loaded(spark, small_dir):
     assert find_invalid_geometries(t.sighting_staging).count() > 0 == find_invalid_geometries(load.staging).count()
     by_hand = import_sightings(spark, repair_geometries(marked).drop("repair_reason").checkpoint(), dims, Run(spark, new_run_dir(spark, "test-steps")), DAY)
     got = L.verified_sighting_load(spark, small_dir).drop("import_valid", "gtype")
-    assert got.exceptAll(L._row_ids(by_hand)).count() == 0 and got.count() == marked.count()
+    assert got.exceptAll(L.row_ids(by_hand)).count() == 0 and got.count() == marked.count()
     drafts = t.sighting_staging.filter("NOT coalesce(import_valid, false) AND date_import IS NULL").select("fid")
     assert load.rows.join(drafts, "fid").count() > 0
     again = import_verified_sightings(spark, load.staging, dims, Run(spark, new_run_dir(spark, "test-verified")), dt.date(2025, 2, 1))
