@@ -95,14 +95,11 @@ def site_geometries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled.join(pending.select("fid"), "fid", "left_semi").select("fid", "id_area", "geom_local")
 
 
-def incremental_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two successive loads, then an idle third; per staging row, the run that stamped it and its ids.
+def successive_loads(spark: SparkSession, t: Tables, dims: SightingDims) -> tuple[SightingLoad, SightingLoad]:
+    """Run 1 (2025-01-01) over the rows last edited before 2024-01-01, then run 2 (2025-02-01) over the whole table as run 1 left it.
 
-    Run 1 (2025-01-01) sees only rows last edited before 2024-01-01; run 2
-    (2025-02-01) sees the whole table as run 1 left it and continues every id.
+    The staging rows also carry ``unstamped_before``: whether they had no import date before run 1.
     """
-    t = Tables(spark, tables_dir)
-    dims = SightingDims.from_tables(t)
     base = t.sighting_staging.withColumn("unstamped_before", F.col("date_import").isNull())
     early = F.coalesce(F.col("date_maj") < F.lit(FIRST_RUN_EDITED_BEFORE), F.lit(False))
     first = import_sightings(spark, base.filter(early), dims, Run(spark, new_run_dir(spark, "incremental-1")),
@@ -111,6 +108,17 @@ def incremental_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = SightingTargets(first.events, first.event_observers, first.occurrences, first.countings)
     second = import_sightings(spark, after_first, dims, Run(spark, new_run_dir(spark, "incremental-2")),
                               SECOND_RUN_DATE, targets)
+    return first, second
+
+
+def incremental_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two successive loads, then an idle third; per staging row, the run that stamped it and its ids.
+
+    The second run continues every id of the first.
+    """
+    t = Tables(spark, tables_dir)
+    dims = SightingDims.from_tables(t)
+    first, second = successive_loads(spark, t, dims)
     all_targets = SightingTargets(
         merged(first.events, second.events),
         merged(first.event_observers, second.event_observers),
@@ -187,6 +195,11 @@ def observation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     dims = SightingDims.from_tables(t)
     run = Run(spark, new_run_dir(spark, "observation-summary"))
     load = import_sightings(spark, t.sighting_staging, dims, run, FIRST_RUN_DATE)
+    return flat_countings(spark, load, dims)
+
+
+def flat_countings(spark: SparkSession, load: SightingLoad, dims: SightingDims) -> DataFrame:
+    """The flat rows of the countings that a load made."""
     if load.rows is None:
         return spark.createDataFrame([], FLAT_COLUMNS)
     return flatten_observations(load.rows, dims)
