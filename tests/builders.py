@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -101,3 +102,9 @@ def datasets(spark: SparkSession) -> DataFrame:
 def terrain(spark: SparkSession, altitude: int = 40) -> DataFrame:
     rows = [(x, y, altitude) for x in range(495, 506) for y in range(6795, 6806)]
     return spark.createDataFrame(rows, "cell_x int, cell_y int, altitude int")
+
+
+def shuffled_columns(df: DataFrame) -> list[int]:
+    """How many columns the rows have at each shuffle of the plan."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", text)]
