@@ -214,3 +214,19 @@ def test_terrain_fill_matches_brute_force(spark, request, which):
                 lo = lo if lo is not None else min(alts)
                 hi = hi if hi is not None else max(alts)
         assert got[r.fid] == (lo, hi), r.fid
+
+
+def test_rings_tested_together_cross_as_they_do_alone():
+    """Made-up rings on a small grid, so that touching, folding and repeated vertices are frequent."""
+    import numpy as np
+    import pandas as pd
+
+    from faunaflow.operators.geo import FEW_SEGMENTS, ring_crossings, rings_cross
+
+    rng = np.random.default_rng(7)
+    rings = [rng.integers(0, rng.choice([3, 6, 500]), (n, 2)).astype(float) for n in rng.integers(1, 10, 2000)]
+    angles = np.linspace(0, 6, FEW_SEGMENTS + 5)
+    rings = [np.vstack([r, r[:1]]) for r in [*rings, np.column_stack([np.cos(angles), np.sin(angles)])]]
+    xs, ys = (pd.Series([r[:, i] for r in rings]) for i in (0, 1))
+    alone = [len(ring_crossings(x, y)) > 0 for x, y in zip(xs, ys)]
+    assert rings_cross(xs, ys).tolist() == alone and 0 < sum(alone) < len(alone)
