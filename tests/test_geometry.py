@@ -230,3 +230,12 @@ def test_rings_tested_together_cross_as_they_do_alone():
     xs, ys = (pd.Series([r[:, i] for r in rings]) for i in (0, 1))
     alone = [len(ring_crossings(x, y)) > 0 for x, y in zip(xs, ys)]
     assert rings_cross(xs, ys).tolist() == alone and 0 < sum(alone) < len(alone)
+
+
+def test_repair_leaves_whole_rows_in_place(spark, small_dir):
+    from faunaflow.operators.geo import repair_geometries
+    from faunaflow.sources.tables import Tables
+    from tests.builders import shuffled_columns
+
+    repaired = repair_geometries(Tables(spark, small_dir).sighting_staging)
+    assert max(shuffled_columns(repaired), default=0) <= 3
