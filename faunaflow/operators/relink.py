@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.operators.sightings import stamp_imported
 from faunaflow.operators.surveys import group_name, visit_day
-from faunaflow.operators.tables import update_from
+from faunaflow.operators.tables import join_on_values, update_from, update_where
 
 
 def backfill_event_ids(stg: DataFrame, events: DataFrame) -> DataFrame:
@@ -29,8 +29,20 @@ def backfill_occurrence_ids(stg: DataFrame, occurrences: DataFrame) -> DataFrame
 
 
 def relink_sightings(stg: DataFrame, events: DataFrame, occurrences: DataFrame, run_date: Column) -> DataFrame:
-    """Staging rows with their saved event and occurrence; those with an occurrence are stamped as loaded."""
-    return stamp_imported(backfill_occurrence_ids(backfill_event_ids(stg, events), occurrences), run_date)
+    """Staging rows with their saved event and occurrence; those with an occurrence are stamped as loaded.
+
+    The same as both backfills in a row, but the staging rows meet the saved ids of both in one join.
+    """
+    nothing = F.lit(None).cast("long")
+    saved = events.select(F.explode("fids_import").alias("fid"), F.col("id_releve").alias("_ff_event"), nothing.alias("_ff_occurrence"))
+    saved = saved.unionByName(occurrences.select(
+        F.col("fid_import").alias("fid"), nothing.alias("_ff_event"), F.col("id_occurrence").alias("_ff_occurrence")
+    ))
+    ids = saved.groupBy("fid").agg(F.min("_ff_event").alias("_ff_event"), F.min("_ff_occurrence").alias("_ff_occurrence"))
+    out = join_on_values(stg, ids, ["fid"], "left").withColumn("id_releve", F.coalesce("id_releve", "_ff_event"))
+    lacking = F.col("id_releve").isNotNull() & F.col("id_occurrence").isNull()
+    out = update_where(out, lacking, {"id_occurrence": F.col("_ff_occurrence")})
+    return stamp_imported(out.select(*stg.columns), run_date)
 
 
 def relink_surveys(
