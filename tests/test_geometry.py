@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.operators import geo
 from faunaflow.operators import sightings as S
-from faunaflow.functions.geometry import lambert93_to_lonlat
+from faunaflow.functions.geometry import lambert93_to_lonlat, touched_cells
 from tests import builders as B
 
 BOWTIE = [(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)]
@@ -239,3 +239,15 @@ def test_repair_leaves_whole_rows_in_place(spark, small_dir):
 
     repaired = repair_geometries(Tables(spark, small_dir).sighting_staging)
     assert max(shuffled_columns(repaired), default=0) <= 3
+
+
+def test_steps_of_a_shape_are_computed_once(spark):
+    """Neither a scanline's crossings nor a vertex's distance from the pole is computed again at each use."""
+    assert str(touched_cells(F.col("g"))).count("sort") == 1
+    assert str(lambert93_to_lonlat(F.col("x"), F.col("y"))[1]).lower().count("hypot") == 1
+
+
+def test_cells_of_a_line_that_leaves_and_reenters_a_cell(spark):
+    line = B.shape("LineString", [(100.0, 100.0), (900.0, 900.0), (1100.0, 900.0), (900.0, 1100.0), (900.0, 200.0)])
+    row = B.sighting_rows(spark, [{"fid": 1, "geom_local": line}]).select(touched_cells(F.col("geom_local")).alias("c")).first()
+    assert {(c.cx, c.cy) for c in row.c} == {(0, 0), (1, 0), (0, 1), (1, 1)}
