@@ -108,3 +108,9 @@ def shuffled_columns(df: DataFrame) -> list[int]:
     """How many columns the rows have at each shuffle of the plan."""
     text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     return [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", text)]
+
+
+def file_reads(df: DataFrame, first_column: str) -> int:
+    """How many times the plan reads a Parquet table that begins with ``first_column``."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return len(re.findall(rf"\) Scan parquet.*\nOutput \[\d+\]: \[{first_column}#", text))
