@@ -60,15 +60,17 @@ def affected_rows(current: DataFrame, changes: RecordChanges) -> DataFrame:
     are no update.  Of several new values for one record the lowest are taken.
     """
     columns = current.columns
-    rows = current.withColumn("_ff_old", F.struct(*columns))
+    updates = [("id_releve", changes.events), ("id_occurrence", changes.occurrences), (KEY, changes.countings)]
+    updates = [(key, new, [c for c in new.columns if c != key]) for key, new in updates if new is not None]
+    # Only columns that may change are kept twice while the rows are moved.
+    changing = [KEY, *dict.fromkeys(c for _key, _new, values in updates for c in values)]
+    rows = current.withColumn("_ff_old", F.struct(*changing))
     if changes.added is not None:
         # Looked up from the side of the new rows, so that the summary isn't shuffled for them.
         known = current.select(KEY).join(changes.added.select(KEY), KEY, "left_semi")
         rows = rows.unionByName(changes.added.join(known, KEY, "left_anti").select(*columns), allowMissingColumns=True)
-    for key, new in (("id_releve", changes.events), ("id_occurrence", changes.occurrences), (KEY, changes.countings)):
-        if new is not None:
-            values = [c for c in new.columns if c != key]
-            rows = update_from(rows, new, [key], values, values)
+    for key, new, values in updates:
+        rows = update_from(rows, new, [key], values, values)
     gone = F.lit(False)
     if changes.withdrawn is not None:
         rows = rows.join(changes.withdrawn.select(KEY, F.lit(True).alias("_ff_gone")).distinct(), KEY, "left")
@@ -77,7 +79,7 @@ def affected_rows(current: DataFrame, changes: RecordChanges) -> DataFrame:
     change = (
         F.when(gone, F.when(~is_new, F.lit(WITHDRAWN)))
         .when(is_new, F.lit(ADDED))
-        .when(~F.struct(*columns).eqNullSafe(F.col("_ff_old")), F.lit(UPDATED))
+        .when(~F.struct(*changing).eqNullSafe(F.col("_ff_old")), F.lit(UPDATED))
     )
     return rows.withColumn("change", change).filter("change IS NOT NULL").select(*columns, "change")
 
@@ -88,9 +90,16 @@ def refresh_summary(summary: Summary, changes: RecordChanges, run: Run, fold_sha
     Earlier differences join the new ones, unless they hold more than ``fold_share`` of the base's rows: then they
     are first folded into a new base.
     """
-    affected = affected_rows(summary.rows().drop("change"), changes)
-    if affected.isEmpty():
-        return summary
+    # Kept while it is written, so that looking for a first row doesn't move the summary once more.
+    affected = affected_rows(summary.rows().drop("change"), changes).persist()
+    try:
+        return summary if affected.isEmpty() else _with_changes(summary, affected, run, fold_share)
+    finally:
+        affected.unpersist()
+
+
+def _with_changes(summary: Summary, affected: DataFrame, run: Run, fold_share: float) -> Summary:
+    """The summary with the ``affected`` rows written as changes of its base."""
     earlier = summary.changes
     if earlier is None:
         return Summary(summary.base, run.step("summary_changes", lambda: affected))

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from faunaflow.plans.runs import Run
 from faunaflow.plans.summary_refresh import RecordChanges, Summary, refresh_summary
@@ -73,3 +74,17 @@ def test_nothing_changed_or_nothing_there(spark, tmp_path):
     withdrawn = spark.createDataFrame([(1,)], "id_counting bigint")
     assert refresh_summary(empty, RecordChanges(withdrawn=withdrawn), Run(spark, run_dir)) is empty
     assert not os.path.exists(run_dir)
+
+
+def test_a_refresh_computes_the_summary_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(value):
+        read.add(1)
+        return value
+
+    base = flat(spark, [(i, 10 * i, i % 4, 1, 5, 1) for i in range(12)]).withColumn("count_min", counted("count_min"))
+    taxa = spark.createDataFrame([(10 * i, 6) for i in range(12)], "id_occurrence bigint, cd_nom bigint")
+    refresh_summary(Summary(base), RecordChanges(occurrences=taxa), Run(spark, str(tmp_path / "run")))
+    assert read.value == 12
