@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from faunaflow.operators import geo
+from faunaflow.operators import geo, quality
 from faunaflow.operators import sightings as S
+from faunaflow.operators.vocabulary import apply_defaults
 from faunaflow.plans.runs import Run
 from faunaflow.plans.sightings import SightingDims, import_sightings
 from faunaflow.session import new_run_dir
@@ -97,3 +98,22 @@ def test_null_and_empty_observers(spark):
     assert got == {1: [None], 2: [], 3: [3]}
     labels = {r.fid: r.observers_label for r in S.observer_labels(rows, B.persons(spark)).collect()}
     assert labels == {1: None, 2: None, 3: None}
+
+
+def test_errors_found_without_a_report_are_those_of_the_report(spark):
+    wrong = [{"cd_nom": 7}, {"cd_nom": None}, {"id_digitiser": 9}, {"cd_hab": 5}, {"id_nomenclature_sex": 100}, {"count_min": -1},
+             {"id_nomenclature_sex": 5}, {"date_max": dt.datetime(2020, 1, 1)}, {"altitude_min": 9, "altitude_max": 8}]
+    rows = apply_defaults(B.sighting_rows(spark, [{"fid": i} | v for i, v in enumerate([{}, {"cd_hab": 1}, *wrong])]), B.terms(spark))
+    short = quality.with_sighting_checks(rows, dims(spark).as_map(), report=False)
+    assert "from_json" not in short._jdf.queryExecution().analyzed().toString()  # no term is looked up
+    found = {r.fid: r.has_error for r in short.select("fid", "has_error").collect()}
+    assert found == {i: i > 1 for i in range(2 + len(wrong))}
+    full = quality.with_sighting_checks(rows, dims(spark).as_map())
+    assert found == {r.fid: r.has_error for r in full.select("fid", "has_error").collect()}
+
+
+def test_rows_held_back_keep_their_missing_values(spark):
+    held_back = [{"fid": 1, "cd_nom": 7, "observers": None, "presence": None, "altitude_min": 3}, {"fid": 2, "cd_nom": 7, "presence": True}]
+    stg = B.sighting_rows(spark, [*held_back, {"fid": 3}])
+    load = import_sightings(spark, stg, dims(spark), Run(spark, new_run_dir(spark, "held-back")), dt.date(2025, 1, 1))
+    assert load.staging.filter("fid < 3").orderBy("fid").collect() == stg.filter("fid < 3").orderBy("fid").collect()
